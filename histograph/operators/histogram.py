@@ -220,7 +220,8 @@ def sampled_rgb_histogram(pixels: DataFrame, fraction: float = 0.01, seed: int =
 
 def hourly_histogram(pixels: DataFrame, ts: str = "captured_at") -> DataFrame:
     """Histogram per capture hour (UTC); late rows count in their capture hour."""
-    rows = unpivot_channels(pixels, keep=(F.date_trunc("hour", F.col(ts)).alias("hour_start"),))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+    rows = unpivot_channels(pixels, keep=(hour.alias("hour_start"),))
     return (
         rows.where(F.col("intensity").isNotNull())
         .groupBy("hour_start", "channel", "intensity")
