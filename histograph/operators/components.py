@@ -18,11 +18,13 @@ execution splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from histograph.operators.pregel import min_label_send, min_label_update, pregel
-from histograph.session import cut_lineage
+from histograph.session import materialize, release
 
 
 class NotConvergedError(RuntimeError):
@@ -61,40 +63,34 @@ def component_sizes(labels: DataFrame) -> DataFrame:
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
-    # m(u) = smallest neighbour of u or u itself; smaller neighbours of u are the lo side of pairs with hi = u.
+    """Every pair ``{u, v}`` with ``v > u`` becomes ``(v, m(u))``, where ``m(u)`` is the
+    smallest of ``u`` and its neighbours.
+
+    Smaller neighbours of ``u`` are the ``lo`` side of pairs with ``hi = u``, so
+    ``m(u)`` is one partially aggregated ``min`` per ``hi``.  ``changed`` marks pairs
+    that were re-pointed.  The output is not deduplicated: it has exactly one row per
+    input pair, and the small star's final aggregate removes repeats, which saves a
+    shuffle per round.
+    """
     smallest = pairs.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
     linked = pairs.join(smallest, pairs.lo == smallest.u, "left")
-    # every pair {u, v} with v > u is re-linked to (v, m(u))
-    return linked.select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
+    return linked.select("hi", F.coalesce("m", "lo").alias("lo"), F.col("m").isNotNull().alias("changed"))
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
-    # each vertex links itself and its smaller neighbours to the smallest of them
-    smallest = pairs.groupBy("hi").agg(F.min("lo").alias("m"))
-    linked = pairs.join(smallest, "hi")
-    moved = linked.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    kept = smallest.select("hi", F.col("m").alias("lo"))
-    return moved.union(kept).distinct()
-
-
-def _is_star_forest(pairs: DataFrame) -> bool:
-    """True when every component is a star around its smallest vertex.
+    """Each vertex links itself and its smaller neighbours to the smallest of them.
 
-    Each pair gives its ``hi`` a leaf role and its ``lo`` a root role; the forest is
-    made of such stars exactly when no vertex has both roles and every leaf has one
-    root.  One partially aggregated pass, no join.
+    A pair ``(hi, lo)`` with ``lo`` above ``hi``'s minimum ``m`` moves to ``(lo, m)``
+    (a change); the pair ``(hi, m)`` stays, keeping its flag from the large star.
     """
-    roles = pairs.select(F.col("hi").alias("v"), F.lit(True).alias("leaf"), F.col("lo").alias("root")).union(
-        pairs.select(F.col("lo").alias("v"), F.lit(False).alias("leaf"), F.lit(None).cast("bigint").alias("root"))
-    )
-    per_vertex = roles.groupBy("v").agg(
-        F.bool_or("leaf").alias("is_leaf"),
-        F.bool_or(~F.col("leaf")).alias("is_root"),
-        F.min("root").alias("r_min"),
-        F.max("root").alias("r_max"),
+    smallest = pairs.groupBy("hi").agg(F.min("lo").alias("m"))
+    linked = pairs.join(smallest, "hi")
+    moved = linked.where(F.col("lo") != F.col("m")).select(
+        F.col("lo").alias("hi"), F.col("m").alias("lo"), F.lit(True).alias("changed")
     )
-    bad = per_vertex.where((F.col("is_leaf") & F.col("is_root")) | (F.col("r_min") != F.col("r_max")))
-    return bad.isEmpty()
+    kept = linked.where(F.col("lo") == F.col("m")).select("hi", "lo", "changed")
+    # repeats of a pair (from the large star) collapse here, flags or-ed together
+    return moved.union(kept).groupBy("hi", "lo").agg(F.bool_or("changed").alias("changed"))
 
 
 def connected_components(
@@ -107,18 +103,28 @@ def connected_components(
     """``(vid, label)``: each vertex labelled with the smallest id of its component.
 
     ``edges`` are undirected (either direction, repeats and self-loops allowed);
-    ``vertices`` (a ``vid`` column) adds isolated vertices.  Raises
+    ``vertices`` (a ``vid`` column) adds isolated vertices.  Each round applies a
+    large star and a small star and is written once; the number of changed pairs is
+    observed during that write.  A round that changes nothing leaves a forest of
+    stars around each component's smallest id, which is the fixed point.  Raises
     :class:`NotConvergedError` instead of returning partial labels when
-    ``max_iter`` rounds do not reach the fixed point.
+    ``max_iter`` rounds do not reach it.
     """
-    pairs = cut_lineage(clean_undirected_pairs(edges, src, dst))
+    spark = edges.sparkSession
+    pairs = clean_undirected_pairs(edges, src, dst)
+    stored = None
     for _ in range(max_iter):
-        if _is_star_forest(pairs):
+        previous = stored
+        # the small star reads the large star's output twice; keep it for this round only
+        large = _large_star(pairs).persist()
+        stored = materialize(_small_star(large), "components", {"changed": F.count(F.when(F.col("changed"), 1))})
+        large.unpersist()
+        release(spark, previous)
+        pairs = stored.df.select("hi", "lo")
+        if stored.metrics["changed"] == 0:
             break
-        pairs = cut_lineage(_small_star(_large_star(pairs)))
     else:
-        if not _is_star_forest(pairs):
-            raise NotConvergedError(f"connected components did not converge within {max_iter} rounds")
+        raise NotConvergedError(f"connected components did not converge within {max_iter} rounds")
     candidates = pairs.select(F.col("hi").alias("vid"), F.col("lo").alias("label")).union(
         pairs.select(F.col("lo").alias("vid"), F.col("lo").alias("label"))
     )
@@ -166,12 +172,15 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, out_dir: str, max_rounds:
     spark = edges.sparkSession
     adj = symmetric_edges(edges).persist()
 
-    def store(level: DataFrame, hops: int) -> DataFrame:
+    def store(level: DataFrame, hops: int) -> tuple[DataFrame, int]:
         path = f"{out_dir}/level-{hops:09d}"
-        level.select("vid", "root", F.lit(hops).cast("bigint").alias("hops")).write.parquet(path)
-        return spark.read.parquet(path)
+        observation = Observation(f"bfs-level-{uuid.uuid4().hex}")
+        level.select("vid", "root", F.lit(hops).cast("bigint").alias("hops")).observe(
+            observation, F.count(F.lit(1)).alias("n")
+        ).write.parquet(path)
+        return spark.read.parquet(path), observation.get["n"]
 
-    frontier = store(seeds.select("vid", "root").distinct(), 0)
+    frontier, _ = store(seeds.select("vid", "root").distinct(), 0)
     previous = frontier.limit(0)
     hops = 0
     while max_rounds is None or hops < max_rounds:
@@ -182,8 +191,8 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, out_dir: str, max_rounds:
             .agg(F.min("root").alias("root"))
         )
         fresh = reached.join(frontier.select("vid"), "vid", "left_anti").join(previous.select("vid"), "vid", "left_anti")
-        fresh = store(fresh, hops)
-        if fresh.isEmpty():
+        fresh, size = store(fresh, hops)
+        if size == 0:
             break
         previous, frontier = frontier, fresh
     adj.unpersist()

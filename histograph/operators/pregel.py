@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from histograph.session import cut_lineage
+from histograph.session import materialize, release
 
 SendFn = Callable[[Column, Column, Column], Column]
 """``send(src_attr, dst_attr, edge_attr) -> message`` (NULL means no message)."""
@@ -51,8 +51,9 @@ def pregel(
         state = state.select("vid", update(F.col("attr"), initial_msg).alias("attr"))
     edge_attr = F.col("attr") if "attr" in edges.columns else F.lit(None)
     edges = edges.select("src", "dst", edge_attr.alias("edge_attr")).persist()
-    state = cut_lineage(state.withColumn("changed", F.lit(True)))
+    stored = materialize(state.withColumn("changed", F.lit(True)), "pregel")
     for _ in range(max_iter):
+        state = stored.df
         active = state.where("changed").select(F.col("vid").alias("src"), F.col("attr").alias("src_attr"))
         triplets = edges.join(active, "src")
         if use_dst_attr:
@@ -65,17 +66,19 @@ def pregel(
         merged = messages.groupBy("vid").agg(merge(F.col("msg")).alias("msg"))
         joined = state.join(merged, "vid", "left")
         new_attr = F.when(F.col("msg").isNull(), F.col("attr")).otherwise(update(F.col("attr"), F.col("msg")))
-        state = cut_lineage(
-            joined.select(
-                "vid",
-                new_attr.alias("attr"),
-                (F.col("msg").isNotNull() & ~F.equal_null(new_attr, F.col("attr"))).alias("changed"),
-            )
+        changed = F.col("msg").isNotNull() & ~F.equal_null(new_attr, F.col("attr"))
+        previous = stored
+        # the count of changed vertices is observed while the round is written: no extra job
+        stored = materialize(
+            joined.select("vid", new_attr.alias("attr"), changed.alias("changed")),
+            "pregel",
+            {"changed": F.count(F.when(F.col("changed"), 1))},
         )
-        if state.where("changed").isEmpty():
+        release(edges.sparkSession, previous)
+        if stored.metrics["changed"] == 0:
             break
     edges.unpersist()
-    return state.select("vid", "attr")
+    return stored.df.select("vid", "attr")
 
 
 def min_label_send(src_attr: Column, dst_attr: Column, edge_attr: Column) -> Column:

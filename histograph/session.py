@@ -4,8 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+
+class Stored(NamedTuple):
+    """A materialised round: the stored DataFrame, observed metrics and its folder."""
+
+    df: DataFrame
+    metrics: dict
+    path: str
 
 #: Settings the library is designed for.  Adaptive execution coalesces small
 #: shuffles, turns joins into broadcasts only when the measured side is small, and
@@ -55,11 +64,41 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/histograph/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return the stored copy.
+def materialize(df: DataFrame, name: str = "round", metrics: dict[str, Column] | None = None) -> Stored:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Iterative jobs call this once per round: plans stay one round deep, a lost
+    executor never forces earlier rounds to be recomputed, and the stored copy has
+    real file sizes for the planner.  ``metrics`` are aggregate Columns observed
+    during the same write (no extra job); their values come back in ``Stored.metrics``.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/histograph-rounds/{name}-{uuid.uuid4().hex}"
+    observation = None
+    if metrics:
+        observation = Observation(f"{name}-{uuid.uuid4().hex}")
+        df = df.observe(observation, *[c.alias(k) for k, c in metrics.items()])
+    df.write.parquet(path)
+    values = dict(observation.get) if observation is not None else {}
+    return Stored(spark.read.parquet(path), values, path)
+
+
+def cut_lineage(df: DataFrame, name: str = "round") -> DataFrame:
+    """Materialise ``df`` (see :func:`materialize`) and return the stored copy."""
+    return materialize(df, name).df
+
+
+def release(spark: SparkSession, stored: "Stored | None") -> None:
+    """Delete a round folder written by :func:`materialize` once a later round supersedes it.
 
-    Iterative jobs call this once per round, so plans stay one round deep and a lost
-    executor never forces a recomputation of earlier rounds.
+    Only folders this library wrote in the same run are ever passed here.  Where the
+    Hadoop file system is not reachable from Python the folder is left in place.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if stored is None:
+        return
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(stored.path)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    except Exception:
+        pass
