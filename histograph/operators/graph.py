@@ -74,7 +74,7 @@ def filter_messages(triplets: DataFrame) -> DataFrame:
 def apply_messages(labels: DataFrame, messages: DataFrame) -> DataFrame:
     """Lower each label to the smallest message it received; no message, no change."""
     best = min_label(messages).withColumnRenamed("label", "msg")
-    return labels.join(best, "vid", "left").select("vid", F.least("label", "msg").alias("label"))
+    return labels.join(best, "vid", "left").select("vid", least_label(F.col("label"), F.col("msg")).alias("label"))
 
 
 def attach_labels_inner(labels: DataFrame, adjacency: DataFrame) -> DataFrame:
@@ -96,6 +96,16 @@ def attach_labels_outer(labels: DataFrame, adjacency: DataFrame) -> DataFrame:
     )
 
 
+def least_label(a, b):
+    """The smaller of two labels; ``least`` skips NULL, so no sentinel is needed."""
+    return F.least(a, b)
+
+
+def sort_component_sizes(sizes: DataFrame) -> DataFrame:
+    """Ascending by label (not by size), as the component-size reports are ordered."""
+    return sizes.orderBy("label")
+
+
 def vertex_degrees(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Distinct-neighbour degree per vertex; isolated vertices (and self-loop-only ones) get 0."""
     pairs = clean_undirected_pairs(edges)
@@ -125,8 +135,8 @@ def undeclared_neighbors(adjacency: DataFrame) -> DataFrame:
 def repeated_vertex_lines(adjacency: DataFrame) -> DataFrame:
     """Ids with two or more lines: how many, and how many distinct neighbour lists.
 
-    Lists are compared by a 64-bit hash pair in the first aggregation, so a hub's
-    lines group by (vertex, list) and no list is ever held beside another.
+    The first aggregation groups by (vertex, whole list), so a vertex with many
+    lines spreads over reducers and no two lists are ever gathered into one row.
     """
     per_list = adjacency.groupBy("vid", "neighbors").agg(F.count(F.lit(1)).alias("n"))
     return (
