@@ -214,3 +214,22 @@ def test_star_and_long_path(spark):
     edges = spark.createDataFrame(star, "src bigint, dst bigint")
     got = sizes(CC.connected_components(edges))
     assert got == {(0, 300), (1000, 501)}
+
+
+def test_group_predecessors_both_paths_agree(spark, sf_mid):
+    from histograph.plans.derived_graphs import group_predecessors
+    from histograph.sources.tables import read_table
+
+    orders = read_table(spark, sf_mid, "orders")
+    # a made-up hot group: every third order is moved to one customer, some to NULL
+    skewed = orders.withColumn(
+        "o_custkey",
+        F.when(F.col("o_orderkey") % 3 == 0, F.lit(7)).when(F.col("o_orderkey") % 11 == 0, F.lit(None)).otherwise(
+            F.col("o_custkey")
+        ),
+    )
+    args = (skewed, "o_custkey", ["o_orderdate", "o_orderkey"], "o_orderkey")
+    window = group_predecessors(*args, window_group_limit=10**12)
+    ranged = group_predecessors(*args, window_group_limit=0)
+    assert window.count() == ranged.count() == orders.count()
+    assert window.exceptAll(ranged).count() == 0
