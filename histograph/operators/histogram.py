@@ -227,3 +227,31 @@ def hourly_histogram(pixels: DataFrame, ts: str = "captured_at") -> DataFrame:
         .groupBy("hour_start", "channel", "intensity")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
+
+
+def histogram_drift(partials: DataFrame, shard: str = "file_name") -> DataFrame:
+    """Total-variation distance of each shard's channel distribution from the whole's.
+
+    ``partials`` are stored partial histograms ``(shard, channel, intensity, cnt)``.
+    For a shard with ``n`` values in a channel whose whole table holds ``t``:
+    ``distance = 0.5 * sum_v |c_v / n - a_v / t|`` over every bin ``v``.  Bins the
+    shard lacks contribute ``a_v / t``, so the sum is taken over the shard's own
+    bins only as ``0.5 * (1 + sum(|c/n - a/t| - a/t))``.  Every table joined here
+    has at most one row per bin or per (shard, channel), never one per pixel.
+    """
+    whole = partials.groupBy("channel", "intensity").agg(F.sum("cnt").alias("a"))
+    whole_total = whole.groupBy("channel").agg(F.sum("a").alias("t"))
+    shard_total = partials.groupBy(shard, "channel").agg(F.sum("cnt").alias("n"))
+    joined = (
+        partials.join(whole, ["channel", "intensity"])
+        .join(whole_total, "channel")
+        .join(shard_total, [shard, "channel"])
+    )
+    share = F.col("a") / F.col("t")
+    term = F.abs(F.col("cnt") / F.col("n") - share) - share
+    return joined.groupBy(shard, "channel", "n").agg(F.sum(term).alias("s")).select(
+        shard,
+        F.col("channel").cast("int"),
+        F.col("n").cast("bigint").alias("pixels"),
+        (F.lit(0.5) * (F.lit(1.0) + F.col("s"))).alias("distance"),
+    )

@@ -262,3 +262,25 @@ def color_palette(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 7)
     from histograph.operators.palette import color_palette as palette
 
     return palette(read_table(spark, data_dir, "pixel_rows"), k=k, seed=seed)
+
+
+def file_histogram_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each file's channel histogram lies from the whole table's (0 = same shape, 1 = disjoint)."""
+    return H.histogram_drift(H.partial_histograms(lenient_pixel_lines(spark, data_dir), shard="file_name"))
+
+
+FILE_HISTOGRAM_DRIFT_SQL = f"""
+WITH {LENIENT_PIXELS_CTE},
+u AS (
+  SELECT file_name, 1 AS channel, red AS v FROM lenient_pixels
+  UNION ALL SELECT file_name, 2, green FROM lenient_pixels
+  UNION ALL SELECT file_name, 3, blue FROM lenient_pixels),
+fh AS (SELECT file_name, channel, v, count(*) AS c FROM u WHERE v IS NOT NULL GROUP BY file_name, channel, v),
+ah AS (SELECT channel, v, sum(c) AS a FROM fh GROUP BY channel, v),
+tot AS (SELECT channel, sum(a) AS t FROM ah GROUP BY channel),
+ft AS (SELECT file_name, channel, sum(c) AS n FROM fh GROUP BY file_name, channel)
+SELECT fh.file_name, fh.channel, CAST(ft.n AS BIGINT) AS pixels,
+       0.5 * (1 + sum(abs(fh.c / ft.n - ah.a / tot.t) - ah.a / tot.t)) AS distance
+FROM fh JOIN ah USING (channel, v) JOIN tot USING (channel) JOIN ft USING (file_name, channel)
+GROUP BY fh.file_name, fh.channel, ft.n
+"""

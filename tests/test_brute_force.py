@@ -283,3 +283,21 @@ def test_incremental_components_restart(spark, sf_small, tmp_path):
     again = J.incremental_components_job(spark, vertices, edges, path)
     want = R.edge_graph_components(spark, sf_small)
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_histogram_drift_brute_force(spark):
+    from histograph.operators.histogram import histogram_drift
+
+    # made-up partials: file b piles up at 0 and 255
+    rows = [("a", 1, 10, 5), ("a", 1, 20, 5), ("b", 1, 0, 8), ("b", 1, 255, 8), ("b", 1, 10, 4)]
+    partials = spark.createDataFrame(rows, "file_name string, channel int, intensity bigint, cnt bigint")
+    got = {r.file_name: (r.pixels, round(r.distance, 9)) for r in histogram_drift(partials).collect()}
+    whole = Counter()
+    for _, _, v, c in rows:
+        whole[v] += c
+    total = sum(whole.values())
+    for f in ("a", "b"):
+        mine = Counter({v: c for ff, _, v, c in rows if ff == f})
+        n = sum(mine.values())
+        want = 0.5 * sum(abs(mine[v] / n - whole[v] / total) for v in whole)
+        assert got[f] == (n, round(want, 9))
