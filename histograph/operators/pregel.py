@@ -63,10 +63,25 @@ def pregel(
         messages = triplets.select(
             F.col("dst").alias("vid"), send(F.col("src_attr"), F.col("dst_attr"), F.col("edge_attr")).alias("msg")
         ).where(F.col("msg").isNotNull())
-        merged = messages.groupBy("vid").agg(merge(F.col("msg")).alias("msg"))
-        joined = state.join(merged, "vid", "left")
+        # old state and messages are stacked and reduced by one partially aggregated
+        # group-by: one shuffle per superstep, and a hub recipient's messages are
+        # combined map-side before they move
+        msg_type, attr_type = messages.schema["msg"].dataType, state.schema["attr"].dataType
+        stacked = state.select("vid", "attr", F.lit(None).cast(msg_type).alias("msg"), F.lit(True).alias("known")).union(
+            messages.select("vid", F.lit(None).cast(attr_type).alias("attr"), "msg", F.lit(False).alias("known"))
+        )
+        reduced = (
+            stacked.groupBy("vid")
+            .agg(
+                F.first("attr", ignorenulls=True).alias("attr"),
+                merge(F.col("msg")).alias("msg"),
+                F.bool_or("known").alias("known"),
+            )
+            .where("known")
+        )
         new_attr = F.when(F.col("msg").isNull(), F.col("attr")).otherwise(update(F.col("attr"), F.col("msg")))
         changed = F.col("msg").isNotNull() & ~F.equal_null(new_attr, F.col("attr"))
+        joined = reduced
         previous = stored
         # the count of changed vertices is observed while the round is written: no extra job
         stored = materialize(

@@ -73,8 +73,14 @@ def bounded_rounds(adj: DataFrame, snapshots: RoundSnapshots, rounds: int = ROUN
         state = snapshots.read(done)
     for r in range(done + 1, rounds + 1):
         active = state.where("changed").select(F.col("vid").alias("src"), F.col("label").alias("msg"))
-        messages = edges.join(active, "src").groupBy(F.col("dst").alias("vid")).agg(F.min("msg").alias("msg"))
-        merged = state.select("vid", "label").join(messages, "vid", "full")
+        messages = edges.join(active, "src").select(F.col("dst").alias("vid"), "msg")
+        # one partially aggregated group-by over old labels and messages, no join
+        merged = (
+            state.select("vid", "label", F.lit(None).cast("bigint").alias("msg"))
+            .union(messages.select("vid", F.lit(None).cast("bigint").alias("label"), "msg"))
+            .groupBy("vid")
+            .agg(F.min("label").alias("label"), F.min("msg").alias("msg"))
+        )
         new_label = F.least("label", "msg")
         state = snapshots.store(
             merged.select(
