@@ -150,17 +150,24 @@ def channel_intensity_summary(pixels: DataFrame) -> DataFrame:
     )
 
 
-def top_intensities(pixels: DataFrame, k: int = 5) -> DataFrame:
+def top_intensities(pixels: DataFrame, k: int = 5, subsets: int = 64) -> DataFrame:
     """The ``k`` most frequent intensities per channel; ties go to the smaller intensity.
 
-    The ranking runs over the histogram (one row per bin), not over pixels.
+    Exact two-stage top-k over the histogram: bins of a channel are first ranked
+    within ``subsets`` hash subsets (so a channel with very many distinct values is
+    spread over many tasks), only each subset's top ``k`` survive, and the final
+    ranking sees at most ``subsets * k`` rows per channel.  The global top ``k`` is
+    always within the union of the subsets' top ``k``.
     """
     from pyspark.sql import Window
 
-    hist = rgb_histogram(pixels)
-    w = Window.partitionBy("channel").orderBy(F.col("cnt").desc(), F.col("intensity").asc())
+    order = (F.col("cnt").desc(), F.col("intensity").asc())
+    hist = rgb_histogram(pixels).withColumn("_subset", F.pmod(F.xxhash64("intensity"), F.lit(subsets)))
+    local = Window.partitionBy("channel", "_subset").orderBy(*order)
+    candidates = hist.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+    final = Window.partitionBy("channel").orderBy(*order)
     return (
-        hist.withColumn("rank", F.row_number().over(w))
+        candidates.withColumn("rank", F.row_number().over(final))
         .where(F.col("rank") <= k)
         .select("channel", F.col("rank").cast("int"), "intensity", "cnt")
     )
