@@ -93,6 +93,26 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return moved.union(kept).groupBy("hi", "lo").agg(F.bool_or("changed").alias("changed"))
 
 
+def _is_star_forest(pairs: DataFrame) -> bool:
+    """True when every component is a star around its smallest vertex.
+
+    Each pair gives its ``hi`` a leaf role and its ``lo`` a root role; the pairs form
+    such stars exactly when no vertex has both roles and every leaf has one root.
+    One partially aggregated pass, no join.
+    """
+    roles = pairs.select(F.col("hi").alias("v"), F.lit(True).alias("leaf"), F.col("lo").alias("root")).union(
+        pairs.select(F.col("lo").alias("v"), F.lit(False).alias("leaf"), F.lit(None).cast("bigint").alias("root"))
+    )
+    per_vertex = roles.groupBy("v").agg(
+        F.bool_or("leaf").alias("is_leaf"),
+        F.bool_or(~F.col("leaf")).alias("is_root"),
+        F.min("root").alias("r_min"),
+        F.max("root").alias("r_max"),
+    )
+    bad = per_vertex.where((F.col("is_leaf") & F.col("is_root")) | (F.col("r_min") != F.col("r_max")))
+    return bad.isEmpty()
+
+
 def connected_components(
     edges: DataFrame,
     vertices: DataFrame | None = None,
@@ -106,7 +126,8 @@ def connected_components(
     ``vertices`` (a ``vid`` column) adds isolated vertices.  Each round applies a
     large star and a small star and is written once; the number of changed pairs is
     observed during that write.  A round that changes nothing leaves a forest of
-    stars around each component's smallest id, which is the fixed point.  Raises
+    stars around each component's smallest id, which is the fixed point; after a
+    round that changed few pairs, an exact one-pass check may confirm it sooner.  Raises
     :class:`NotConvergedError` instead of returning partial labels when
     ``max_iter`` rounds do not reach it.
     """
@@ -117,11 +138,20 @@ def connected_components(
         previous = stored
         # the small star reads the large star's output twice; keep it for this round only
         large = _large_star(pairs).persist()
-        stored = materialize(_small_star(large), "components", {"changed": F.count(F.when(F.col("changed"), 1))})
+        stored = materialize(
+            _small_star(large),
+            "components",
+            {"changed": F.count(F.when(F.col("changed"), 1)), "pairs": F.count(F.lit(1))},
+        )
         large.unpersist()
         release(spark, previous)
         pairs = stored.df.select("hi", "lo")
-        if stored.metrics["changed"] == 0:
+        changed = stored.metrics["changed"]
+        if changed == 0:
+            break
+        # when few pairs moved, one aggregate usually proves the fixed point more
+        # cheaply than a confirming round; the check is exact either way
+        if changed * 100 <= stored.metrics["pairs"] and _is_star_forest(pairs):
             break
     else:
         raise NotConvergedError(f"connected components did not converge within {max_iter} rounds")
