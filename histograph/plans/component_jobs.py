@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from histograph.operators import components as CC
 from histograph.plans import graph_reports as R
-from histograph.session import cut_lineage, work_dir
+from histograph.session import cut_lineage, materialize, work_dir
 from histograph.sources import adjacency as A
 from histograph.sources.sinks import write_component_sizes
 from histograph.sources.store import VersionedTable
@@ -95,7 +95,7 @@ def bounded_rounds(adj: DataFrame, snapshots: RoundSnapshots, rounds: int = ROUN
 
 
 def bounded_components_job(spark: SparkSession, lines: DataFrame, job_dir: str, rounds: int = ROUNDS) -> DataFrame:
-    adj = A.read_adjacency(lines)
+    adj = materialize(A.read_adjacency(lines), "adjacency").df
     labels = bounded_rounds(adj, RoundSnapshots(spark, f"{job_dir}/state"), rounds)
     sizes = CC.component_sizes(labels)
     write_component_sizes(sizes, f"{job_dir}/sizes", "tsv")
@@ -112,7 +112,7 @@ COMPONENTS_BOUNDED_JOB_SQL = f"WITH {R.BOUNDED_CTE} SELECT label, count(*) AS si
 def graph_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored round of the bounded labelling as ``(round, vid, label)``."""
     snapshots = RoundSnapshots(spark, work_dir(spark, "graph-snapshot"))
-    bounded_rounds(R.adjacency(spark, data_dir), snapshots, ROUNDS)
+    bounded_rounds(R.stored_adjacency(spark, data_dir), snapshots, ROUNDS)
     out = None
     for r in range(ROUNDS + 1):
         part = snapshots.read(r).select(F.lit(r).alias("round"), "vid", "label")
@@ -127,7 +127,7 @@ WITH {R.BOUNDED_CTE}
 
 
 def declared_components_job(spark: SparkSession, lines: DataFrame, output: str, rounds: int = ROUNDS) -> DataFrame:
-    adj = A.read_adjacency(lines)
+    adj = materialize(A.read_adjacency(lines), "adjacency").df
     labels = R.bounded_adjacency_labels(adj, rounds)
     per_line = adj.select("vid").join(labels, "vid")
     sizes = CC.component_sizes(per_line)
@@ -150,7 +150,7 @@ SELECT l{ROUNDS}.label, count(*) AS size FROM adjacency a JOIN l{ROUNDS} USING (
 
 
 def edge_superstep_components_job(spark: SparkSession, lines: DataFrame, output: str, rounds: int = ROUNDS) -> DataFrame:
-    labels = R.edges_min_labels(A.read_adjacency(lines), rounds)
+    labels = R.edges_min_labels(materialize(A.read_adjacency(lines), "adjacency").df, rounds)
     sizes = CC.component_sizes(labels)
     write_component_sizes(sizes, output, "spaced")
     return sizes
@@ -167,7 +167,7 @@ COMPONENTS_FROM_EDGES_JOB_SQL = f"WITH {R.FROM_EDGES_CTE} SELECT label, count(*)
 
 
 def converged_components_job(spark: SparkSession, lines: DataFrame, output: str, max_iter: int = 100) -> DataFrame:
-    adj = A.read_adjacency(lines)
+    adj = materialize(A.read_adjacency(lines), "adjacency").df
     labels = CC.connected_components(A.adjacency_to_edges(adj), A.adjacency_vertices(adj), max_iter=max_iter)
     sizes = CC.component_sizes(labels)
     write_component_sizes(sizes, output, "tsv")

@@ -13,7 +13,7 @@ from histograph.operators import components as CC
 from histograph.operators import graph as G
 from histograph.plans.derived_graphs import order_chain_edges, order_part_edges, order_part_vertices, order_vertices
 from histograph.plans.sql_parts import ADJACENCY_CTE, COMPONENTS_RECURSIVE, min_label_rounds_sql
-from histograph.session import work_dir
+from histograph.session import materialize, work_dir
 from histograph.sources import adjacency as A
 from histograph.sources.tables import read_table
 
@@ -24,6 +24,12 @@ def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.read_adjacency(read_table(spark, data_dir, "adjacency_lines"))
 
 
+def stored_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed adjacency written once, for queries that read it several times
+    (edges, vertex set, per-line joins): the text is parsed only once."""
+    return materialize(adjacency(spark, data_dir), "adjacency").df
+
+
 def edge_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "graph_edges").select("src", "dst")
 
@@ -212,7 +218,7 @@ APPLY_MESSAGES_SQL = f"WITH {ONE_ROUND_CTE} SELECT vid, label FROM lab"
 
 
 def attach_labels_inner(spark: SparkSession, data_dir: str) -> DataFrame:
-    adj = adjacency(spark, data_dir)
+    adj = stored_adjacency(spark, data_dir)
     return G.attach_labels_inner(G.min_label(G.label_messages(adj)), adj)
 
 
@@ -225,7 +231,7 @@ SELECT a.line_id, a.vid, a.neighbors, lab.label FROM adjacency a JOIN lab USING
 
 
 def attach_labels_outer(spark: SparkSession, data_dir: str) -> DataFrame:
-    adj = adjacency(spark, data_dir)
+    adj = stored_adjacency(spark, data_dir)
     out = G.attach_labels_outer(G.min_label(G.label_messages(adj)), adj)
     return out.select("vid", "label", F.array_sort("neighbors").alias("neighbors"))
 
@@ -247,7 +253,7 @@ def bounded_adjacency_labels(adj: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
 
 def components_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bounded_adjacency_labels(adjacency(spark, data_dir))
+    return bounded_adjacency_labels(stored_adjacency(spark, data_dir))
 
 
 BOUNDED_CTE = f"""{ADJACENCY_CTE},
@@ -257,7 +263,7 @@ COMPONENTS_BOUNDED_SQL = f"WITH {BOUNDED_CTE} SELECT vid, label FROM l{ROUNDS}"
 
 
 def components_declared(spark: SparkSession, data_dir: str) -> DataFrame:
-    adj = adjacency(spark, data_dir)
+    adj = stored_adjacency(spark, data_dir)
     return adj.select("line_id", "vid").join(bounded_adjacency_labels(adj), "vid").select("line_id", "vid", "label")
 
 
@@ -270,7 +276,7 @@ def edges_min_labels(adj: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
 
 def components_from_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return edges_min_labels(adjacency(spark, data_dir))
+    return edges_min_labels(stored_adjacency(spark, data_dir))
 
 
 FROM_EDGES_CTE = f"""{ADJACENCY_CTE},
@@ -285,7 +291,7 @@ def adjacency_components(adj: DataFrame) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adjacency_components(adjacency(spark, data_dir))
+    return adjacency_components(stored_adjacency(spark, data_dir))
 
 
 ADJ_CONVERGED_CTE = f"""{ADJACENCY_CTE},
@@ -297,7 +303,7 @@ CONNECTED_COMPONENTS_SQL = f"WITH RECURSIVE {ADJ_CONVERGED_CTE} SELECT vid, labe
 
 
 def split_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    adj = adjacency(spark, data_dir)
+    adj = stored_adjacency(spark, data_dir)
     bounded = bounded_adjacency_labels(adj).withColumnRenamed("label", "bounded_label")
     return bounded.join(adjacency_components(adj), "vid").where(F.col("bounded_label") != F.col("label")).select(
         "vid", "bounded_label", "label"
@@ -314,7 +320,7 @@ FROM l{ROUNDS} JOIN comp USING (vid) WHERE l{ROUNDS}.label <> comp.label
 
 def rounds_to_converge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per component: its smallest id, its size and the eccentricity of that id."""
-    adj = adjacency(spark, data_dir)
+    adj = stored_adjacency(spark, data_dir)
     edges = A.adjacency_to_edges(adj)
     labels = CC.connected_components(edges, A.adjacency_vertices(adj))
     roots = labels.where(F.col("vid") == F.col("label")).select("vid", F.col("vid").alias("root"))

@@ -80,7 +80,8 @@ def materialize(df: DataFrame, name: str = "round", metrics: dict[str, Column] |
         df = df.observe(observation, *[c.alias(k) for k, c in metrics.items()])
     df.write.parquet(path)
     values = dict(observation.get) if observation is not None else {}
-    return Stored(spark.read.parquet(path), values, path)
+    # the schema is known, so reading back needs no footer inference
+    return Stored(spark.read.schema(df.schema).parquet(path), values, path)
 
 
 def cut_lineage(df: DataFrame, name: str = "round") -> DataFrame:
