@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from histograph.operators import components as CC
 from histograph.plans import graph_reports as R
-from histograph.session import cut_lineage, materialize, work_dir
+from histograph.session import materialize, work_dir
 from histograph.sources import adjacency as A
 from histograph.sources.sinks import write_component_sizes
 from histograph.sources.store import VersionedTable
@@ -218,27 +218,27 @@ def merge_into_labels(labels: DataFrame | None, vertices: DataFrame | None, edge
     parts = []
     if labels is not None:
         parts.append(labels.select("vid", "label"))
-    fresh_ids = []
     if vertices is not None:
-        fresh_ids.append(vertices.select("vid"))
+        parts.append(vertices.where(F.col("vid").isNotNull()).select("vid", F.col("vid").alias("label")))
     if edges is not None:
         edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-        fresh_ids.append(CC.edge_vertices(edges))
-    for ids in fresh_ids:
-        parts.append(ids.where(F.col("vid").isNotNull()).select("vid", F.col("vid").alias("label")))
+        parts.append(CC.edge_vertices(edges).select("vid", F.col("vid").alias("label")))
     everyone = parts[0]
     for p in parts[1:]:
         everyone = everyone.union(p)
-    everyone = cut_lineage(everyone.groupBy("vid").agg(F.min("label").alias("label")))
+    everyone = everyone.groupBy("vid").agg(F.min("label").alias("label"))
     if edges is None:
         return everyone
-    lab = everyone.select(F.col("vid").alias("k"), F.col("label").alias("l"))
-    contracted = (
-        edges.join(lab, edges.src == lab.k, "left")
-        .select(F.coalesce("l", "src").alias("a"), "dst")
-        .join(lab, F.col("dst") == lab.k, "left")
-        .select("a", F.coalesce("l", "dst").alias("b"))
-    )
+    if labels is None:
+        contracted = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    else:
+        src_l = labels.select(F.col("vid").alias("src"), F.col("label").alias("src_label"))
+        dst_l = labels.select(F.col("vid").alias("dst"), F.col("label").alias("dst_label"))
+        contracted = (
+            edges.join(src_l, "src", "left")
+            .join(dst_l, "dst", "left")
+            .select(F.coalesce("src_label", "src").alias("a"), F.coalesce("dst_label", "dst").alias("b"))
+        )
     remap = CC.connected_components(contracted, src="a", dst="b").where(F.col("vid") != F.col("label"))
     remap = remap.select(F.col("vid").alias("old"), F.col("label").alias("new"))
     return everyone.join(remap, everyone.label == remap.old, "left").select(
