@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the reference queries (DuckDB dialect)."""
+"""Shared SQL fragments that state query results in plain SQL (DuckDB dialect), for tests."""
 
 #: Lenient pixel parse of ``pixel_lines``: fields 1-3 as BIGINT, else NULL.
 LENIENT_PIXELS_CTE = """
