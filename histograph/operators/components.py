@@ -205,10 +205,9 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, out_dir: str, max_rounds:
     def store(level: DataFrame, hops: int) -> tuple[DataFrame, int]:
         path = f"{out_dir}/level-{hops:09d}"
         observation = Observation(f"bfs-level-{uuid.uuid4().hex}")
-        level.select("vid", "root", F.lit(hops).cast("bigint").alias("hops")).observe(
-            observation, F.count(F.lit(1)).alias("n")
-        ).write.parquet(path)
-        return spark.read.parquet(path), observation.get["n"]
+        rows = level.select("vid", "root", F.lit(hops).cast("bigint").alias("hops"))
+        rows.observe(observation, F.count(F.lit(1)).alias("n")).write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path), observation.get["n"]
 
     frontier, _ = store(seeds.select("vid", "root").distinct(), 0)
     previous = frontier.limit(0)
