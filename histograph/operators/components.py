@@ -194,35 +194,47 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, out_dir: str, max_rounds:
 
     Only the last two frontiers are needed to recognise visited vertices: in an
     undirected graph a neighbour of the frontier at distance ``r`` lies at ``r - 1``,
-    ``r`` or ``r + 1``.  So each round costs one join with the edges and two
+    ``r`` or ``r + 1``.  So each level costs one join with the edges and two
     anti-joins with small frontiers, never a pass over everything visited so far.
-    Each frontier is written to its own folder under ``out_dir`` (which cuts the
-    lineage) and the result reads them all back.
+    Two levels are expanded per job (the second reuses the first's shuffles within
+    the same query) and written together under ``out_dir``, which cuts the
+    lineage; the result reads every written level back.
     """
     spark = edges.sparkSession
     adj = symmetric_edges(edges).persist()
+    schema = "vid bigint, root bigint, hops bigint"
 
-    def store(level: DataFrame, hops: int) -> tuple[DataFrame, int]:
-        path = f"{out_dir}/level-{hops:09d}"
-        observation = Observation(f"bfs-level-{uuid.uuid4().hex}")
-        rows = level.select("vid", "root", F.lit(hops).cast("bigint").alias("hops"))
-        rows.observe(observation, F.count(F.lit(1)).alias("n")).write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path), observation.get["n"]
-
-    frontier, _ = store(seeds.select("vid", "root").distinct(), 0)
-    previous = frontier.limit(0)
-    hops = 0
-    while max_rounds is None or hops < max_rounds:
-        hops += 1
+    def expand(frontier: DataFrame, previous: DataFrame, hops: int) -> DataFrame:
         reached = (
             frontier.join(adj, frontier.vid == adj.src)
             .groupBy(F.col("dst").alias("vid"))
             .agg(F.min("root").alias("root"))
         )
         fresh = reached.join(frontier.select("vid"), "vid", "left_anti").join(previous.select("vid"), "vid", "left_anti")
-        fresh, size = store(fresh, hops)
-        if size == 0:
+        return fresh.select("vid", "root", F.lit(hops).cast("bigint").alias("hops"))
+
+    start = f"{out_dir}/level-{0:09d}"
+    seeds.select("vid", "root").distinct().select("vid", "root", F.lit(0).cast("bigint").alias("hops")).write.parquet(start)
+    frontier = spark.read.schema(schema).parquet(start)
+    previous = frontier.limit(0)
+    hops = 0
+    while max_rounds is None or hops < max_rounds:
+        first = expand(frontier, previous, hops + 1)
+        two = max_rounds is None or hops + 2 <= max_rounds
+        chunk = first.union(expand(first, frontier, hops + 2)) if two else first
+        path = f"{out_dir}/level-{hops + 1:09d}"
+        observation = Observation(f"bfs-levels-{uuid.uuid4().hex}")
+        chunk.observe(
+            observation,
+            F.count(F.when(F.col("hops") == hops + 1, 1)).alias("n1"),
+            F.count(F.when(F.col("hops") == hops + 2, 1)).alias("n2"),
+        ).write.parquet(path)
+        counts = observation.get
+        stored = spark.read.schema(schema).parquet(path)
+        if counts["n1"] == 0 or not two or counts["n2"] == 0:
             break
-        previous, frontier = frontier, fresh
+        previous = stored.where(F.col("hops") == hops + 1)
+        frontier = stored.where(F.col("hops") == hops + 2)
+        hops += 2
     adj.unpersist()
-    return spark.read.parquet(f"{out_dir}/level-*")
+    return spark.read.schema(schema).parquet(f"{out_dir}/level-*")
