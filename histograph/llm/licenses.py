@@ -12,6 +12,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from histograph.llm.text import few_rows
+
 #: Short notices, as lower-case words, with their label and the edits that still count as a match.
 NOTICES = {
     "cc by": ("cc-by", 0),
@@ -82,7 +84,7 @@ def find_notices(text: bytes) -> tuple[int, list[Match]]:
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct({"notice": pa.string(), "label": pa.string(), "errors": pa.int32(), "first_word": pa.int64(), "n_words": pa.int32()}))
-    for batch in batches:
+    for batch in few_rows(batches):
         found = [find_notices(x or b"") for x in batch.column(1).cast(pa.binary()).to_pylist()]
         counts = pa.array([n for n, _ in found], pa.int64())
         yield pa.RecordBatch.from_arrays(

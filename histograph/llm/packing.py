@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from histograph.llm.text import few_rows
 from histograph.llm.tokens import word_tokenizer
 from histograph.session import materialize
 
@@ -101,10 +102,10 @@ def _pieces(batches: Iterable[pa.RecordBatch], spec: str, capacity: int, with_id
     """Tokenise and cut; ``nth`` numbers the pieces of one length within the task (``block``)."""
     words, seen, block = word_tokenizer(spec), Counter(), TaskContext.get().partitionId()
     end = np.array([END_ID], "<u4").tobytes()
-    for batch in batches:
+    for batch in few_rows(batches):
         rows, kept = [], []
-        for row, text in enumerate(batch.column(1).cast(pa.binary())):
-            ids = words.ids(text.as_py() or b"") + end
+        for row, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
+            ids = words.ids(text or b"") + end
             for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[start : start + 4 * capacity]
                 length = len(part) // 4
@@ -150,9 +151,9 @@ def pack(
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        wanted = np.rec.fromarrays([length.to_numpy(np.int64), rank.to_numpy(np.int64)])
-        row = plan[np.searchsorted(np.rec.fromarrays([plan[:, 0], plan[:, 1]]), wanted, "right") - 1]
-        nth = rank.to_numpy(np.int64) - row[:, 1]
+        length, rank = length.to_numpy(np.int64), rank.to_numpy(np.int64)
+        row = plan[np.searchsorted(plan[:, 0] << 48 | plan[:, 1], length << 48 | rank, "right") - 1]
+        nth = rank - row[:, 1]
         return pd.DataFrame({"sequence_id": row[:, 3] + nth // row[:, 2], "offset": row[:, 4] + nth % row[:, 2] * row[:, 0]})
 
     before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histograph.llm import hmm, licenses, mixing, packing, quality, resampling, simhash, substrings
+from histograph.llm.text import few_rows
 from histograph.llm.tokens import tokenizer_spec
 from histograph.sources.tables import read_table
 
@@ -29,7 +30,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kept_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         texts, kept = ([(x or b"").split() for x in batch.column(i).cast(pa.binary()).to_pylist()] for i in (1, 2))
         columns = [pa.array([len(x) for x in texts]), pa.array([len(x) - len(y) for x, y in zip(texts, kept)])]
         digests = pa.array([hashlib.sha256(b" ".join(x)).hexdigest() for x in kept])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histograph.operators.components import connected_components
+from histograph.llm.text import few_rows
 from histograph.session import materialize
 
 #: Words in a shingle, seed of its hash, and the bits in which linked fingerprints may differ.
@@ -23,7 +24,7 @@ MAX_BITS = 4
 _GENERATOR = 0b101011100011
 _CODE_BITS = 23
 #: Rows of the comparison table that one step of a group's search may fill.
-_BLOCK = 1 << 22
+_BLOCK = 1 << 20
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -46,7 +47,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def _fingerprints(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         found = [fingerprint(x or b"", shingle_words) for x in batch.column(1).cast(pa.binary()).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "simhash"])
 
@@ -103,7 +104,7 @@ def bucket_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches, 2048):
         prints = batch.column(0).to_numpy(zero_copy_only=False)
         keys, owners = bucket_keys(prints)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(prints[owners])], ["key", "simhash"])

@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histograph.llm.text import slices, span_hashes, split_words
+from histograph.llm.text import few_rows, slices, span_hashes, split_words
 from histograph.session import materialize
 
 #: Words in a row that must occur again to be removed, and words in a block's anchor.
@@ -147,7 +147,7 @@ def cut(text: bytes, repeats: list[dict], window: int = WINDOW_WORDS) -> bytes:
 
 
 def _cut_all(batches: Iterable[pa.RecordBatch], window: int, place: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         texts = batch.column(place).cast(pa.binary()).to_pylist()
         repeats = batch.column(batch.num_columns - 1).to_pylist()
         kept = pa.array([cut(t, r, window) if r else t for t, r in zip(texts, repeats)], pa.binary()).cast(pa.string())
