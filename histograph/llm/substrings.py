@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histograph.llm.text import few_rows, slices, span_hashes, split_words
-from histograph.session import materialize
+from histograph.session import materialize, release
 
 #: Words in a row that must occur again to be removed, and words in a block's anchor.
 WINDOW_WORDS = 35
@@ -103,10 +103,14 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, text_hash long, start int, windows tinyint, anchor long, content long"
-    blocks = materialize(texts.select("doc_id", "text_hash", "text").mapInArrow(partial(_blocks, window=window), schema), "blocks").df
-    contents = blocks.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
-    repeated = materialize(contents.where("n > 1").select("anchor", F.expr("a <> b").alias("mixed")), "anchors").df
-    factors = materialize(blocks.join(repeated, "anchor"), "factors").df
+    spark = texts.sparkSession
+    blocks = materialize(texts.select("doc_id", "text_hash", "text").mapInArrow(partial(_blocks, window=window), schema), "blocks")
+    contents = blocks.df.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
+    repeated = materialize(contents.where("n > 1").select("anchor", F.expr("a <> b").alias("mixed")), "anchors")
+    stored = materialize(blocks.df.join(repeated.df, "anchor"), "factors")
+    release(spark, blocks)
+    release(spark, repeated)
+    factors = stored.df
 
     # Blocks with one anchor but different contents: compare the windows of one of each content.
     place = F.struct("doc_id", "text_hash", "start", "windows")
@@ -114,20 +118,27 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     listed = variants.groupBy("at.doc_id", "at.text_hash").agg(
         F.collect_list(F.struct("at.start", "at.windows", "anchor", "content", "copies")).alias("blocks")
     )
-    listed = materialize(listed, "boundary-blocks").df
+    listed = materialize(listed, "boundary-blocks")
     hashed = (
-        texts.join(listed, _same_text(texts, listed))
+        texts.join(listed.df, _same_text(texts, listed.df))
         .select("text", "blocks")
         .mapInArrow(partial(_window_hashes, window=window), "anchor long, content long, copies long, hashes array<long>")
     )
-    hashed = materialize(hashed, "boundary-windows").df.select("anchor", "content", "copies", F.posexplode("hashes").alias("nth", "hash"))
+    windows = materialize(hashed, "boundary-windows")
+    release(spark, listed)
+    hashed = windows.df.select("anchor", "content", "copies", F.posexplode("hashes").alias("nth", "hash"))
     again = hashed.groupBy("anchor", "hash").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor", "hash")
     bit = F.expr("shiftleft(1L, nth)")
-    masks = materialize(hashed.join(again, ["anchor", "hash"]).groupBy("anchor", "content").agg(F.bit_or(bit).alias("mask")), "masks").df
+    masks = materialize(hashed.join(again, ["anchor", "hash"]).groupBy("anchor", "content").agg(F.bit_or(bit).alias("mask")), "masks")
+    release(spark, windows)
 
     whole = factors.where("NOT mixed").select("doc_id", "text_hash", "start", F.expr("shiftleft(1L, int(windows)) - 1").alias("mask"))
-    partly = factors.where("mixed").join(masks, ["anchor", "content"]).select("doc_id", "text_hash", "start", "mask")
-    return whole.union(partly).distinct().groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "mask")).alias("repeats"))
+    partly = factors.where("mixed").join(masks.df, ["anchor", "content"]).select("doc_id", "text_hash", "start", "mask")
+    found = whole.union(partly).distinct().groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "mask")).alias("repeats"))
+    found = materialize(found, "repeats").df
+    release(spark, stored)
+    release(spark, masks)
+    return found
 
 
 def cut(text: bytes, repeats: list[dict], window: int = WINDOW_WORDS) -> bytes:
@@ -168,7 +179,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     while name in docs.columns:
         name += "_"
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    repeats = materialize(repeated_windows(texts, window), "repeats").df
+    repeats = repeated_windows(texts, window)
     same = docs[id_col].eqNullSafe(repeats.doc_id) & (F.xxhash64(docs[text_col]) == repeats.text_hash)
     joined = docs.join(repeats, same, "left").select(*[docs[c] for c in docs.columns], repeats.repeats)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
