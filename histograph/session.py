@@ -92,14 +92,9 @@ def cut_lineage(df: DataFrame, name: str = "round") -> DataFrame:
 def release(spark: SparkSession, stored: "Stored | None") -> None:
     """Delete a round folder written by :func:`materialize` once a later round supersedes it.
 
-    Only folders this library wrote in the same run are ever passed here.  Where the
-    Hadoop file system is not reachable from Python the folder is left in place.
+    Only folders this library wrote in the same run are ever passed here.
     """
     if stored is None:
         return
-    try:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(stored.path)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-    except Exception:
-        pass
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stored.path)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
