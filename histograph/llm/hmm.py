@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from histograph.llm.text import slices, split_words
+from histograph.llm.text import few_rows, slices, split_words
 from histograph.session import materialize
 
 #: Latent states, frequent words with a symbol of their own, and rounds of training.
@@ -52,7 +52,7 @@ class Model(NamedTuple):
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches, 2048):
         parts = [split_words(_LOWER[data], offsets).hashes() for _, data, offsets in slices(batch.column(0))]
         found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
