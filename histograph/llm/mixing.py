@@ -28,7 +28,7 @@ def share_budget(nodes: DataFrame, parents: list[str]) -> DataFrame:
     order of capacity over weight, the tokens a unit of weight gets rise while children are full and
     fall after, so their highest value is the one that uses up the total.
     """
-    order = Window.partitionBy(parents).orderBy(F.expr("capacity / weight").asc_nulls_last(), *LEVELS[: len(parents) + 1])
+    order = Window.partitionBy(parents).orderBy(F.try_divide("capacity", "weight").asc_nulls_last(), *LEVELS[: len(parents) + 1])
     before = F.coalesce(F.sum("capacity").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     weight = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     rated = nodes.withColumn("rate", F.try_divide(F.col("total") - before, weight))
