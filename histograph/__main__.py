@@ -2,7 +2,7 @@
 
     python -m histograph histogram-text  INPUT OUTPUT [--style spaced]
     python -m histograph histogram-csv   INPUT OUTPUT
-    python -m histograph histogram-sql   INPUT LOCATION [--prefix pixels]
+    python -m histograph histogram-sql   INPUT LOCATION [--prefix pixels]    (report in LOCATION/PREFIX_report)
     python -m histograph components      INPUT OUTPUT [--variant bounded|declared|edges|converged] [--rounds 5]
 
 INPUT is a folder or glob of text files (one line each), or Parquet with a ``line``
@@ -63,7 +63,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "histogram-sql":
         from histograph.plans.histogram_jobs import histogram_sql_job
 
-        histogram_sql_job(spark, lines, args.location, args.prefix).show(1000, truncate=False)
+        report = histogram_sql_job(spark, lines, args.location, args.prefix)
+        report.write.csv(f"{args.location}/{args.prefix}_report")
     else:
         from histograph.plans import component_jobs as J
 

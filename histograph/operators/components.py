@@ -12,8 +12,8 @@
 
 Every loop checkpoints its state once per round and works on edge rows with
 ``min`` aggregates and equi-joins; no vertex's neighbours are ever collected into
-one row, so hub vertices only make some join partitions larger, which adaptive
-execution splits.
+one row.  The minimum per vertex is stored before it is joined back: then both sides of
+the join are plain shuffles, and adaptive execution can split a hub's partition.
 """
 
 from __future__ import annotations
@@ -73,6 +73,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     shuffle per round.
     """
     smallest = pairs.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    smallest = materialize(smallest, "smallest-neighbours").df
     linked = pairs.join(smallest, pairs.lo == smallest.u, "left")
     return linked.select("hi", F.coalesce("m", "lo").alias("lo"), F.col("m").isNotNull().alias("changed"))
 
@@ -83,7 +84,7 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     A pair ``(hi, lo)`` with ``lo`` above ``hi``'s minimum ``m`` moves to ``(lo, m)``
     (a change); the pair ``(hi, m)`` stays, keeping its flag from the large star.
     """
-    smallest = pairs.groupBy("hi").agg(F.min("lo").alias("m"))
+    smallest = materialize(pairs.groupBy("hi").agg(F.min("lo").alias("m")), "smallest-neighbours").df
     linked = pairs.join(smallest, "hi")
     moved = linked.where(F.col("lo") != F.col("m")).select(
         F.col("lo").alias("hi"), F.col("m").alias("lo"), F.lit(True).alias("changed")
@@ -93,26 +94,6 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return moved.union(kept).groupBy("hi", "lo").agg(F.bool_or("changed").alias("changed"))
 
 
-def _is_star_forest(pairs: DataFrame) -> bool:
-    """True when every component is a star around its smallest vertex.
-
-    Each pair gives its ``hi`` a leaf role and its ``lo`` a root role; the pairs form
-    such stars exactly when no vertex has both roles and every leaf has one root.
-    One partially aggregated pass, no join.
-    """
-    roles = pairs.select(F.col("hi").alias("v"), F.lit(True).alias("leaf"), F.col("lo").alias("root")).union(
-        pairs.select(F.col("lo").alias("v"), F.lit(False).alias("leaf"), F.lit(None).cast("bigint").alias("root"))
-    )
-    per_vertex = roles.groupBy("v").agg(
-        F.bool_or("leaf").alias("is_leaf"),
-        F.bool_or(~F.col("leaf")).alias("is_root"),
-        F.min("root").alias("r_min"),
-        F.max("root").alias("r_max"),
-    )
-    bad = per_vertex.where((F.col("is_leaf") & F.col("is_root")) | (F.col("r_min") != F.col("r_max")))
-    return bad.isEmpty()
-
-
 def connected_components(
     edges: DataFrame,
     vertices: DataFrame | None = None,
@@ -126,8 +107,8 @@ def connected_components(
     ``vertices`` (a ``vid`` column) adds isolated vertices.  Each round applies a
     large star and a small star and is written once; the number of changed pairs is
     observed during that write.  A round that changes nothing leaves a forest of
-    stars around each component's smallest id, which is the fixed point; after a
-    round that changed few pairs, an exact one-pass check may confirm it sooner.  Raises
+    stars around each component's smallest id, which is the fixed point.  An edge with a
+    NULL end, or from a vertex to itself, links nothing but still names its vertex.  Raises
     :class:`NotConvergedError` instead of returning partial labels when
     ``max_iter`` rounds do not reach it.
     """
@@ -141,23 +122,21 @@ def connected_components(
         stored = materialize(
             _small_star(large),
             "components",
-            {"changed": F.count(F.when(F.col("changed"), 1)), "pairs": F.count(F.lit(1))},
+            {"changed": F.count(F.when(F.col("changed"), 1))},
         )
         large.unpersist()
         release(spark, previous)
         pairs = stored.df.select("hi", "lo")
-        changed = stored.metrics["changed"]
-        if changed == 0:
-            break
-        # when few pairs moved, one aggregate usually proves the fixed point more
-        # cheaply than a confirming round; the check is exact either way
-        if changed * 100 <= stored.metrics["pairs"] and _is_star_forest(pairs):
+        if stored.metrics["changed"] == 0:
             break
     else:
         raise NotConvergedError(f"connected components did not converge within {max_iter} rounds")
     candidates = pairs.select(F.col("hi").alias("vid"), F.col("lo").alias("label")).union(
         pairs.select(F.col("lo").alias("vid"), F.col("lo").alias("label"))
     )
+    linking = F.coalesce(F.col(src) != F.col(dst), F.lit(False))
+    alone = edges.where(~linking).select(F.explode(F.array(F.col(src), F.col(dst))).alias("vid"))
+    candidates = candidates.union(alone.select("vid", F.col("vid").alias("label")))
     if vertices is not None:
         candidates = candidates.union(vertices.select("vid", F.col("vid").alias("label")))
     return candidates.where(F.col("vid").isNotNull()).groupBy("vid").agg(F.min("label").alias("label"))
@@ -184,7 +163,7 @@ def directed_min_labels(vertices: DataFrame, edges: DataFrame, rounds: int = 5)
     return state.select("vid", F.col("attr").alias("label"))
 
 
-def hop_distances(edges: DataFrame, seeds: DataFrame, out_dir: str, max_rounds: int | None = None) -> DataFrame:
+def hop_distances(edges: DataFrame, seeds: DataFrame, out_dir: str) -> DataFrame:
     """Breadth-first hop counts over undirected ``edges`` from ``seeds``.
 
     ``seeds`` has ``vid`` and ``root``; every reached vertex gets the root of the
@@ -218,10 +197,9 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, out_dir: str, max_rounds:
     frontier = spark.read.schema(schema).parquet(start)
     previous = frontier.limit(0)
     hops = 0
-    while max_rounds is None or hops < max_rounds:
+    while True:
         first = expand(frontier, previous, hops + 1)
-        two = max_rounds is None or hops + 2 <= max_rounds
-        chunk = first.union(expand(first, frontier, hops + 2)) if two else first
+        chunk = first.union(expand(first, frontier, hops + 2))
         path = f"{out_dir}/level-{hops + 1:09d}"
         observation = Observation(f"bfs-levels-{uuid.uuid4().hex}")
         chunk.observe(
@@ -231,7 +209,7 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, out_dir: str, max_rounds:
         ).write.parquet(path)
         counts = observation.get
         stored = spark.read.schema(schema).parquet(path)
-        if counts["n1"] == 0 or not two or counts["n2"] == 0:
+        if counts["n1"] == 0 or counts["n2"] == 0:
             break
         previous = stored.where(F.col("hops") == hops + 1)
         frontier = stored.where(F.col("hops") == hops + 2)

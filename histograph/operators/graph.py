@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histograph.operators.components import clean_undirected_pairs, edge_vertices
+from histograph.session import materialize
 
 
 def init_labels(vertices: DataFrame) -> DataFrame:
@@ -46,7 +47,12 @@ def min_label(messages: DataFrame) -> DataFrame:
 
 def propagate_once(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """One synchronous round: each vertex takes the smallest of its label and the labels
-    of its in-neighbours along directed ``(src, dst)`` edges."""
+    of its in-neighbours along directed ``(src, dst)`` edges.
+
+    The labels are stored first, as in the joins below: a label table that is an
+    aggregate would keep a hub's partition from being split.
+    """
+    labels = materialize(labels, "labels").df
     incoming = edges.join(labels.select(F.col("vid").alias("src"), "label"), "src").select(
         F.col("dst").alias("vid"), "label"
     )
@@ -55,6 +61,7 @@ def propagate_once(labels: DataFrame, edges: DataFrame) -> DataFrame:
 
 def edge_triplets(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Both end labels on every edge: ``(src, dst, attr, src_label, dst_label)``."""
+    labels = materialize(labels, "labels").df
     src_l = labels.select(F.col("vid").alias("src"), F.col("label").alias("src_label"))
     dst_l = labels.select(F.col("vid").alias("dst"), F.col("label").alias("dst_label"))
     return edges.join(src_l, "src", "left").join(dst_l, "dst", "left").select(
@@ -79,6 +86,7 @@ def apply_messages(labels: DataFrame, messages: DataFrame) -> DataFrame:
 
 def attach_labels_inner(labels: DataFrame, adjacency: DataFrame) -> DataFrame:
     """One state row per adjacency line with the label of its vertex; ids without a line vanish."""
+    labels = materialize(labels, "labels").df
     return adjacency.join(labels.select("vid", "label"), "vid", "inner").select("line_id", "vid", "neighbors", "label")
 
 

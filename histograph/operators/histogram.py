@@ -217,11 +217,16 @@ def approx_channel_quantiles(pixels: DataFrame, levels=QUANTILE_LEVELS, accuracy
     )
 
 
-def sampled_rgb_histogram(pixels: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Histogram estimated from a Bernoulli row sample, counts scaled by ``1 / fraction``."""
+def sampled_rgb_histogram(pixels: DataFrame, fraction: float = 0.01, seed: int = 42, key: str = "pixel_id") -> DataFrame:
+    """Histogram estimated from a random row sample, counts scaled by ``1 / fraction``.
+
+    A hash of the seed and the key decides on each row, so the sample does not depend
+    on how the input is split.
+    """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    hist = rgb_histogram(pixels.sample(withReplacement=False, fraction=fraction, seed=seed))
+    steps = 1 << 30
+    hist = rgb_histogram(pixels.where(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(steps)) < int(fraction * steps)))
     return hist.select("channel", "intensity", F.round(F.col("cnt") / F.lit(fraction)).cast("bigint").alias("est_cnt"))
 
 

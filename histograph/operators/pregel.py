@@ -2,7 +2,7 @@
 
 State is a ``(vid, attr)`` table, edges a ``(src, dst)`` table.  Each superstep
 joins the edges with the vertices that changed in the previous superstep (all
-vertices in the first), lets ``send`` turn each such edge into an optional
+vertices in the first; or, if asked, all that got a message), lets ``send`` turn each such edge into an optional
 message for ``dst``, merges the messages per recipient with an aggregate, and
 applies ``update`` to the recipients.  Iteration ends when no vertex changed (so
 nothing would be sent) or after ``max_iter`` supersteps.
@@ -38,13 +38,15 @@ def pregel(
     update: UpdateFn,
     initial_msg: Column | None = None,
     use_dst_attr: bool = False,
+    recipients_send: bool = False,
 ) -> DataFrame:
     """Run Pregel supersteps and return the final ``(vid, attr)`` table.
 
     ``vertices`` has ``vid`` and ``attr``; ``edges`` has ``src``, ``dst`` and an
     optional ``attr`` (the edge attribute passed to ``send``).  Set
     ``use_dst_attr`` when ``send`` reads the destination's attribute; it costs one
-    more join per superstep.
+    more join per superstep.  With ``recipients_send`` every vertex that got a message sends in
+    the next superstep, changed or not, as sums and ranks need.
     """
     state = vertices.select("vid", "attr")
     if initial_msg is not None:
@@ -74,13 +76,15 @@ def pregel(
             stacked.groupBy("vid")
             .agg(
                 F.first("attr", ignorenulls=True).alias("attr"),
-                merge(F.col("msg")).alias("msg"),
+                merge(F.col("msg")).alias("merged"),
+                F.count("msg").alias("received"),
                 F.bool_or("known").alias("known"),
             )
             .where("known")
         )
-        new_attr = F.when(F.col("msg").isNull(), F.col("attr")).otherwise(update(F.col("attr"), F.col("msg")))
-        changed = F.col("msg").isNotNull() & ~F.equal_null(new_attr, F.col("attr"))
+        got = F.col("received") > 0
+        new_attr = F.when(got, update(F.col("attr"), F.col("merged"))).otherwise(F.col("attr"))
+        changed = got if recipients_send else got & ~F.equal_null(new_attr, F.col("attr"))
         joined = reduced
         previous = stored
         # the count of changed vertices is observed while the round is written: no extra job

@@ -16,6 +16,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +66,7 @@ def bounded_rounds(adj: DataFrame, snapshots: RoundSnapshots, rounds: int = ROUN
     """
     edges = A.directed_edges(adj).persist()
     done = snapshots.last_complete()
+    done = None if done is None else min(done, rounds)
     if done is None:
         state = snapshots.store(
             A.declared_vertices(adj).select("vid", F.col("vid").alias("label"), F.lit(True).alias("changed")), 0
@@ -95,11 +98,16 @@ def bounded_rounds(adj: DataFrame, snapshots: RoundSnapshots, rounds: int = ROUN
 
 
 def bounded_components_job(spark: SparkSession, lines: DataFrame, job_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Sizes after bounded rounds, in a new folder under ``<job_dir>/sizes`` for each run.
+
+    A run in the folder of one that stopped goes on after its last complete round.  A
+    sizes folder is complete when Spark has put its ``_SUCCESS`` file there.
+    """
     adj = materialize(A.read_adjacency(lines), "adjacency").df
     labels = bounded_rounds(adj, RoundSnapshots(spark, f"{job_dir}/state"), rounds)
-    sizes = CC.component_sizes(labels)
-    write_component_sizes(sizes, f"{job_dir}/sizes", "tsv")
-    return spark.read.csv(f"{job_dir}/sizes", sep="\t", schema="label BIGINT, size BIGINT")
+    output = f"{job_dir}/sizes/{uuid.uuid4().hex}"
+    write_component_sizes(CC.component_sizes(labels), output, "tsv")
+    return spark.read.csv(output, sep="\t", schema="label BIGINT, size BIGINT")
 
 
 def components_bounded_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,8 +229,8 @@ def merge_into_labels(labels: DataFrame | None, vertices: DataFrame | None, edge
     if vertices is not None:
         parts.append(vertices.where(F.col("vid").isNotNull()).select("vid", F.col("vid").alias("label")))
     if edges is not None:
-        edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         parts.append(CC.edge_vertices(edges).select("vid", F.col("vid").alias("label")))
+        edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     everyone = parts[0]
     for p in parts[1:]:
         everyone = everyone.union(p)
@@ -240,7 +248,7 @@ def merge_into_labels(labels: DataFrame | None, vertices: DataFrame | None, edge
             .select(F.coalesce("src_label", "src").alias("a"), F.coalesce("dst_label", "dst").alias("b"))
         )
     remap = CC.connected_components(contracted, src="a", dst="b").where(F.col("vid") != F.col("label"))
-    remap = remap.select(F.col("vid").alias("old"), F.col("label").alias("new"))
+    remap = materialize(remap.select(F.col("vid").alias("old"), F.col("label").alias("new")), "relabelled").df
     return everyone.join(remap, everyone.label == remap.old, "left").select(
         "vid", F.coalesce("new", "label").alias("label")
     )
@@ -272,33 +280,36 @@ def arrival_days(edges: DataFrame, order: str = "edge_id", ts: str = "created_at
 def incremental_components_job(
     spark: SparkSession, vertices: DataFrame, edges: DataFrame, store_path: str
 ) -> DataFrame:
-    """Maintain a stored label table: the vertex list first, then one batch per arrival day.
+    """Bring a stored label table up to date: new vertices first, then one batch per arrival day.
 
-    The store's versions are batch numbers; each batch reads the last committed
-    labels, merges its edges and commits the next version.  A rerun continues after
-    the last committed batch.  Edges are staged once, partitioned by arrival day, so
-    each batch reads only its own day.
+    Each batch merges its edges into the last committed labels and commits the next
+    version.  Beside it, the highest ``edge_id`` merged so far is committed, so a later run
+    merges only the edges that arrived since, and a run that stopped goes on where it
+    was.  The new edges are staged by arrival day, so each batch reads only its own.
     """
     store = VersionedTable(spark, f"{store_path}/labels")
-    staged_path = f"{store_path}/staged-edges"
-    staged_marker = VersionedTable(spark, f"{store_path}/_staged")
-    if staged_marker.last_version() is None:
-        arrival_days(edges).select("src", "dst", "batch_day").write.mode("overwrite").partitionBy("batch_day").parquet(
-            staged_path
-        )
-        staged_marker.commit(spark.createDataFrame([(0,)], "v int"), 0)
-    staged = spark.read.parquet(staged_path)
-    batch_days = [r[0] for r in staged.select("batch_day").distinct().orderBy("batch_day").collect()]
+    merged = VersionedTable(spark, f"{store_path}/merged-edges")
+
+    def commit(labels: DataFrame, upto: int | None) -> None:
+        version = (store.last_version() if store.last_version() is not None else -1) + 1
+        merged.commit(spark.createDataFrame([(upto,)], "edge_id long"), version)
+        store.commit(labels, version)  # a version counts once its labels are committed
+
     last = store.last_version()
+    upto = None if last is None else merged.read(last).first()[0]
     if last is None:
-        store.commit(merge_into_labels(None, vertices, None), 0)
-        last = 0
-    for n, day in enumerate(batch_days, start=1):
-        if n <= last:
-            continue
-        current = store.read(n - 1)
+        commit(merge_into_labels(None, vertices, None), None)
+    else:
+        unseen = vertices.where("vid IS NOT NULL").join(store.read(last), "vid", "left_anti")
+        if not unseen.isEmpty():
+            commit(merge_into_labels(store.read(last), unseen, None), upto)
+    fresh = edges if upto is None else edges.where(F.col("edge_id") > upto)
+    staged_path = f"{store_path}/staged-edges/{uuid.uuid4().hex}"
+    arrival_days(fresh).select("edge_id", "src", "dst", "batch_day").write.partitionBy("batch_day").parquet(staged_path)
+    staged = spark.read.schema("edge_id long, src long, dst long, batch_day date").parquet(staged_path)
+    for day, highest in staged.groupBy("batch_day").agg(F.max("edge_id")).orderBy("batch_day").collect():
         batch = staged.where(F.col("batch_day") == F.lit(day)).select("src", "dst")
-        store.commit(merge_into_labels(current, None, batch), n)
+        commit(merge_into_labels(store.read(), None, batch), highest)
     return store.read()
 
 

@@ -13,138 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from histograph.session import materialize
-
-
-#: Largest group (rows) that one window task may sort; larger groups take the ranged path.
-WINDOW_GROUP_LIMIT = 2_000_000
-
-
-def group_predecessors(
-    df: DataFrame, group: str, order: list[str], key: str, window_group_limit: int = WINDOW_GROUP_LIMIT
-) -> DataFrame:
-    """``(key, prev_key)``: each row's predecessor within its group, ordered by ``order``.
-
-    A per-group window puts a whole group in one task.  One partially aggregated
-    count finds the largest group first: when it is within ``window_group_limit``
-    the window is used; otherwise the rows are range-partitioned and sorted on
-    (group, order...), which splits a large group over many tasks.  Each task then
-    links consecutive rows, and the first row of each partition is linked to the
-    last row of the previous non-empty partition from a table with at most two rows
-    per partition.  ``key`` must be unique.
-    """
-    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= window_group_limit:
-        w = Window.partitionBy(group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        return df.select(F.col(key), F.lag(key).over(w).alias("prev_" + key))
-    return _ranged_predecessors(df, group, order, key)
-
-
-def _ranged_predecessors(df: DataFrame, group: str, order: list[str], key: str) -> DataFrame:
-    # defined here so that it is shipped to Python workers by value
-    def _previous_in_partition(batches):
-        """Per sorted partition: each row's predecessor key when it is in the same group.
-
-        Rows arrive sorted by (group, order...); the last row of each batch is carried to
-        the next.  The partition's first row is marked, since its predecessor may sit at
-        the end of an earlier partition.
-        """
-        import numpy as np
-        import pandas as pd
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        carry = None
-        first_seen = False
-        pending = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if pending is not None:
-                yield pending
-            n = len(pdf)
-            gnull, g, k = pdf["_gnull"].to_numpy(), pdf["_g"].to_numpy(), pdf["_k"].to_numpy()
-            prev_gnull = np.empty(n, dtype=bool)
-            prev_g = np.empty(n, dtype=np.int64)
-            prev_k = np.empty(n, dtype=np.int64)
-            has_prev = np.ones(n, dtype=bool)
-            prev_gnull[1:], prev_g[1:], prev_k[1:] = gnull[:-1], g[:-1], k[:-1]
-            if carry is None:
-                has_prev[0] = False
-                prev_gnull[0], prev_g[0], prev_k[0] = False, 0, 0
-            else:
-                prev_gnull[0], prev_g[0], prev_k[0] = carry
-            same = has_prev & (prev_gnull == gnull) & (gnull | (prev_g == g))
-            first = np.zeros(n, dtype=bool)
-            if not first_seen:
-                first[0] = True
-                first_seen = True
-            pending = pd.DataFrame(
-                {
-                    "_k": k,
-                    "_prev": pd.Series(prev_k, dtype="Int64").where(same),
-                    "_gnull": gnull,
-                    "_g": g,
-                    "_pid": pid,
-                    "_first": first,
-                    "_last": np.zeros(n, dtype=bool),
-                }
-            )
-            carry = (gnull[-1], g[-1], k[-1])
-        if pending is not None:
-            pending.loc[pending.index[-1], "_last"] = True
-            yield pending
-
-    spark = df.sparkSession
-    sort_cols = [F.col(group).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]]
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .select(
-            F.col(group).isNull().alias("_gnull"),
-            F.coalesce(F.col(group).cast("bigint"), F.lit(0).cast("bigint")).alias("_g"),
-            F.col(key).cast("bigint").alias("_k"),
-        )
-    )
-    linked = materialize(
-        ranged.mapInPandas(
-            _previous_in_partition,
-            "_k bigint, _prev bigint, _gnull boolean, _g bigint, _pid int, _first boolean, _last boolean",
-        ),
-        "predecessors",
-    ).df
-    # at most two rows per partition: bounded by the partition count, not the data
-    ends = linked.where("_first OR _last").select("_pid", "_first", "_last", "_gnull", "_g", "_k").collect()
-    lasts = sorted((r._pid, r) for r in ends if r._last)
-    fixes = []
-    for r in (r for r in ends if r._first):
-        before = [last for pid, last in lasts if pid < r._pid]
-        if before:
-            p = before[-1]
-            if p._gnull == r._gnull and (r._gnull or p._g == r._g):
-                fixes.append((r._k, p._k))
-    fix_df = spark.createDataFrame(fixes, "_k bigint, _fix bigint")
-    return linked.join(F.broadcast(fix_df), "_k", "left").select(
-        F.col("_k").alias(key), F.coalesce("_prev", "_fix").alias("prev_" + key)
-    )
-
 
 def order_chain_edges(orders: DataFrame) -> DataFrame:
     """Undirected order-chain links as ``(src, dst)``, one row per link.
 
-    Predecessors come from :func:`group_predecessors`; the 365-day test then reads
-    both dates by equi-joins on the unique order key.
+    Orders without a date link to nothing.  Orders of one customer and day follow each
+    other by key.  Between days, the first order of a day follows the last of the
+    customer's day before, so the window over a customer has one row per day, whatever
+    the number of orders.
     """
-    pred = group_predecessors(orders, "o_custkey", ["o_orderdate", "o_orderkey"], "o_orderkey")
-    dates = orders.select("o_orderkey", "o_orderdate")
-    cur = pred.join(dates, "o_orderkey")
-    prev = dates.select(F.col("o_orderkey").alias("prev_o_orderkey"), F.col("o_orderdate").alias("prev_d"))
-    return (
-        cur.join(prev, "prev_o_orderkey")
-        .where(F.col("o_orderdate") <= F.col("prev_d") + F.expr("INTERVAL 365 DAYS"))
-        .select(F.col("o_orderkey").alias("src"), F.col("prev_o_orderkey").alias("dst"))
-    )
+    dated = orders.where("o_orderdate IS NOT NULL").select("o_custkey", "o_orderdate", "o_orderkey")
+    within = Window.partitionBy("o_custkey", "o_orderdate").orderBy("o_orderkey")
+    same_day = dated.select(F.col("o_orderkey").alias("src"), F.lag("o_orderkey").over(within).alias("dst"))
+    days = dated.groupBy("o_custkey", "o_orderdate").agg(F.min("o_orderkey").alias("first"), F.max("o_orderkey").alias("last"))
+    by_day = Window.partitionBy("o_custkey").orderBy("o_orderdate")
+    days = days.withColumn("before", F.lag(F.struct("o_orderdate", "last")).over(by_day))
+    near = days.where(F.col("o_orderdate") <= F.col("before.o_orderdate") + F.expr("INTERVAL 365 DAYS"))
+    return same_day.where("dst IS NOT NULL").union(near.select(F.col("first").alias("src"), F.col("before.last").alias("dst")))
 
 
 def order_vertices(orders: DataFrame) -> DataFrame:

@@ -54,7 +54,10 @@ READ_ADJACENCY_SQL = f"WITH {ADJACENCY_CTE} SELECT line_id, vid, neighbors FROM
 
 
 def adjacency_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.adjacency_quarantine(read_table(spark, data_dir, "adjacency_lines"))
+    """Store the lines that are not id lists, with a reason, and return them as stored."""
+    path = f"{work_dir(spark, 'adjacency-quarantine')}/quarantine"
+    A.adjacency_quarantine(read_table(spark, data_dir, "adjacency_lines")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def adjacency_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,10 @@ def read_pixels_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pixel_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.pixel_line_quarantine(read_table(spark, data_dir, "pixel_lines"))
+    """Store clean pixels and malformed lines as two tables; returns the stored malformed lines."""
+    out = work_dir(spark, "pixel-quarantine")
+    P.write_pixel_quarantine(read_table(spark, data_dir, "pixel_lines"), f"{out}/clean", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine").select("line_id", "file_name", "line_no", "line", "reason")
 
 
 def file_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,9 +154,9 @@ WHERE intensity IS NOT NULL GROUP BY file_name, channel, intensity
 
 
 def distinct_line_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered line counted once: copies share a line_id."""
-    lines = read_table(spark, data_dir, "pixel_lines").select("line_id", "line").dropDuplicates(["line_id"])
-    return H.rgb_histogram(P.read_pixels_lenient(lines))
+    """Each delivered line counted once: copies share a line_id.  Only parsed values are shuffled."""
+    pixels = P.read_pixels_lenient(read_table(spark, data_dir, "pixel_lines"))
+    return H.rgb_histogram(pixels.groupBy("line_id").agg(*(F.first(c).alias(c) for c in ("red", "green", "blue"))))
 
 
 DISTINCT_LINE_HISTOGRAM_SQL = f"""

@@ -216,20 +216,70 @@ def test_star_and_long_path(spark):
     assert got == {(0, 300), (1000, 501)}
 
 
-def test_group_predecessors_both_paths_agree(spark, sf_mid):
-    from histograph.plans.derived_graphs import group_predecessors
-    from histograph.sources.tables import read_table
-
-    orders = read_table(spark, sf_mid, "orders")
-    # a made-up hot group: every third order is moved to one customer, some to NULL
-    skewed = orders.withColumn(
-        "o_custkey",
-        F.when(F.col("o_orderkey") % 3 == 0, F.lit(7)).when(F.col("o_orderkey") % 11 == 0, F.lit(None)).otherwise(
-            F.col("o_custkey")
-        ),
+def test_order_chain_of_a_large_customer_and_of_orders_without_one(spark):
+    import datetime
+    import random
+
+    from histograph.plans.derived_graphs import order_chain_edges
+
+    rng, start = random.Random(5), datetime.date(2020, 1, 1)
+    rows = [(k, rng.choice([1, 1, 1, 2, None]), rng.choice([None, start + datetime.timedelta(days=rng.choice([0, 1, 400, 800, 801]))])) for k in range(200)]
+    expected = set()
+    for customer in (1, 2, None):
+        chain = sorted((d, k) for k, c, d in rows if c == customer and d)
+        expected |= {(b, a) for (d, a), (e, b) in zip(chain, chain[1:]) if (e - d).days <= 365}
+    orders = spark.createDataFrame(rows, "o_orderkey long, o_custkey long, o_orderdate date")
+    found = [tuple(r) for r in order_chain_edges(orders).collect()]
+    assert set(found) == expected and len(found) == len(expected)
+
+
+def test_vertices_of_edges_that_link_nothing_stay(spark, tmp_path):
+    from histograph.plans.component_jobs import incremental_components_job
+
+    edges = spark.createDataFrame([(1, 2), (7, None), (9, 9), (None, None)], "src long, dst long")
+    vertices = spark.createDataFrame([(5,)], "vid long")
+    expected = {1: 1, 2: 1, 5: 5, 7: 7, 9: 9}
+    assert {r.vid: r.label for r in CC.connected_components(edges, vertices).collect()} == expected
+    dated = edges.selectExpr("monotonically_increasing_id() AS edge_id", "src", "dst", "timestamp'2026-03-01' AS created_at")
+    dated = spark.createDataFrame(dated.orderBy("edge_id").collect(), dated.schema)
+    labels = incremental_components_job(spark, vertices, dated, str(tmp_path / "store"))
+    assert {r.vid: r.label for r in labels.collect()} == expected
+    highest = max(r.edge_id for r in dated.collect())
+    later = spark.createDataFrame([(highest + 1, 2, 7), (highest + 2, 9, 11)], "edge_id long, src long, dst long")
+    later = dated.union(later.selectExpr("*", "timestamp'2026-03-02' AS created_at"))
+    more = spark.createDataFrame([(5,), (6,)], "vid long")
+    labels = incremental_components_job(spark, more, later, str(tmp_path / "store"))
+    assert {r.vid: r.label for r in labels.collect()} == {1: 1, 2: 1, 7: 1, 5: 5, 6: 6, 9: 9, 11: 9}
+
+
+def test_pregel_updates_recipients_only_and_lets_them_send_again(spark):
+    from histograph.operators.pregel import pregel
+
+    vertices = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "vid long, attr long")
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 2)], "src long, dst long")
+
+    def run(**options):
+        return {r.vid: r.attr for r in pregel(vertices, edges, **options).collect()}
+
+    count = run(max_iter=1, send=lambda s, d, e: s, merge=F.count, update=lambda a, m: m)
+    assert count == {1: 1, 2: 2, 3: 1}
+    summed = run(max_iter=3, send=lambda s, d, e: F.lit(1), merge=F.sum, update=lambda a, m: a + m, recipients_send=True)
+    assert summed == {1: 1, 2: 4, 3: 3}
+
+
+def test_sample_does_not_depend_on_how_rows_are_split(spark):
+    from histograph.operators.histogram import sampled_rgb_histogram
+
+    pixels = spark.range(5000).selectExpr("id AS pixel_id", "id % 7 AS red", "id % 5 AS green", "id % 3 AS blue")
+    a, b = (sampled_rgb_histogram(pixels.repartition(n), 0.2, 1).collect() for n in (2, 9))
+    assert sorted(a) == sorted(b) and abs(sum(r.est_cnt for r in a) - 15000) < 1500
+
+
+def test_bounded_job_runs_again_in_its_folder(spark, tmp_path):
+    from histograph.plans.component_jobs import bounded_components_job
+
+    lines = spark.createDataFrame([(0, "1,2"), (1, "2,3"), (2, "3,4"), (3, "4")], "line_id long, line string")
+    first, again, fewer = (
+        {tuple(r) for r in bounded_components_job(spark, lines, str(tmp_path), rounds).collect()} for rounds in (3, 3, 1)
     )
-    args = (skewed, "o_custkey", ["o_orderdate", "o_orderkey"], "o_orderkey")
-    window = group_predecessors(*args, window_group_limit=10**12)
-    ranged = group_predecessors(*args, window_group_limit=0)
-    assert window.count() == ranged.count() == orders.count()
-    assert window.exceptAll(ranged).count() == 0
+    assert first == again == {(1, 4)} and fewer == {(1, 2), (2, 1), (3, 1)}
