@@ -202,8 +202,7 @@ def test_streaming_histogram_restarts_without_recounting(spark, sf_small, tmp_pa
 
 def test_color_palette_assigns_nearest_entry(spark, sf_small):
     out = PR.color_palette(spark, sf_small, k=4).collect()
-    complete = [r for r in table(sf_small, "pixel_rows", "red, green, blue") if None not in r]
-    assert len(out) == len(complete)
+    assert len(out) == len(table(sf_small, "pixel_rows", "red, green, blue"))
     assert all((r.palette_id is None) == (None in (r.red, r.green, r.blue)) for r in out)
     out = [r for r in out if r.palette_id is not None]
     centres = {(r.palette_id, r.palette_red, r.palette_green, r.palette_blue) for r in out}
