@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from histograph.llm.tokens import WordTokenizer, word_tokenizer
 
