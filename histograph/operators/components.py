@@ -23,14 +23,10 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from histograph.operators.pregel import min_label_send, min_label_update, pregel
+from histograph.operators.pregel import NotConvergedError, min_label_send, min_label_update, pregel
 from histograph.session import materialize, release
 
 
-class NotConvergedError(RuntimeError):
-    """Raised when an iteration cap is reached before the labels converge."""
-
-
 def clean_undirected_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct unordered pairs as ``(hi, lo)`` with ``hi > lo``; NULL endpoints and self-loops dropped."""
     s, d = F.col(src), F.col(dst)

@@ -41,7 +41,7 @@ class HistogramStore:
     """A stored table of counted deliveries, keyed by shard and bin."""
 
     def __init__(self, spark, path: str):
-        self.table = VersionedTable(spark, path)
+        self.table = VersionedTable(spark, path, keep=2)
 
     def apply(self, deliveries: DataFrame) -> DataFrame:
         version = self.table.last_version()

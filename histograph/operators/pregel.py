@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 
 from histograph.session import materialize, release
 
+
+class NotConvergedError(RuntimeError):
+    """Raised when an iteration cap is reached before the result converges."""
+
+
 SendFn = Callable[[Column, Column, Column], Column]
 """``send(src_attr, dst_attr, edge_attr) -> message`` (NULL means no message)."""
 UpdateFn = Callable[[Column, Column], Column]
@@ -39,6 +44,7 @@ def pregel(
     initial_msg: Column | None = None,
     use_dst_attr: bool = False,
     recipients_send: bool = False,
+    must_converge: bool = False,
 ) -> DataFrame:
     """Run Pregel supersteps and return the final ``(vid, attr)`` table.
 
@@ -46,7 +52,8 @@ def pregel(
     optional ``attr`` (the edge attribute passed to ``send``).  Set
     ``use_dst_attr`` when ``send`` reads the destination's attribute; it costs one
     more join per superstep.  With ``recipients_send`` every vertex that got a message sends in
-    the next superstep, changed or not, as sums and ranks need.
+    the next superstep, changed or not, as sums and ranks need.  With ``must_converge`` the run
+    raises :class:`NotConvergedError` if vertices would still send after ``max_iter`` supersteps.
     """
     state = vertices.select("vid", "attr")
     if initial_msg is not None:
@@ -96,6 +103,9 @@ def pregel(
         release(edges.sparkSession, previous)
         if stored.metrics["changed"] == 0:
             break
+    else:
+        if must_converge:
+            raise NotConvergedError(f"vertices still send after {max_iter} supersteps")
     edges.unpersist()
     return stored.df.select("vid", "attr")
 

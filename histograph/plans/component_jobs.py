@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from histograph.operators import components as CC
 from histograph.plans import graph_reports as R
+from histograph.plans.sql_parts import COMPONENTS_RECURSIVE
 from histograph.session import materialize, work_dir
 from histograph.sources import adjacency as A
 from histograph.sources.sinks import write_component_sizes
@@ -287,8 +288,8 @@ def incremental_components_job(
     merges only the edges that arrived since, and a run that stopped goes on where it
     was.  The new edges are staged by arrival day, so each batch reads only its own.
     """
-    store = VersionedTable(spark, f"{store_path}/labels")
-    merged = VersionedTable(spark, f"{store_path}/merged-edges")
+    store = VersionedTable(spark, f"{store_path}/labels", keep=2)
+    merged = VersionedTable(spark, f"{store_path}/merged-edges", keep=2)
 
     def commit(labels: DataFrame, upto: int | None) -> None:
         version = (store.last_version() if store.last_version() is not None else -1) + 1
@@ -324,3 +325,39 @@ def incremental_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INCREMENTAL_COMPONENTS_SQL = R.EDGE_COMPONENTS_SQL
 
+
+def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(vid, old_label, new_label)`` of the vertices in both label tables whose labels differ."""
+    old = old.select("vid", F.col("label").alias("old_label"))
+    return old.join(new.select("vid", F.col("label").alias("new_label")), "vid").where("old_label <> new_label")
+
+
+def component_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertices whose component was joined to another by the edges that arrived on the latest day.
+
+    The edges before that day are loaded as one label version, and the latest day's as the next.
+    """
+    edges = read_table(spark, data_dir, "graph_edges")
+    day = F.floor(F.unix_seconds("created_at") / 86400)
+    latest = edges.agg(F.max(F.struct(day, -F.col("edge_id")))).first()[0]
+    start = 0 if latest is None else -latest[1]  # the first row created on the latest day
+    store = VersionedTable(spark, work_dir(spark, "component-churn"))
+    store.commit(merge_into_labels(None, R.vertex_table(spark, data_dir), edges.where(F.col("edge_id") < start)), 0)
+    store.commit(merge_into_labels(store.read(0), None, edges.where(F.col("edge_id") >= start)), 1)
+    return label_changes(store.read(0), store.read(1))
+
+
+COMPONENT_CHURN_SQL = f"""
+WITH RECURSIVE last_day AS (
+  SELECT min(edge_id) AS first_edge FROM graph_edges
+  WHERE date_trunc('day', created_at) = (SELECT max(date_trunc('day', created_at)) FROM graph_edges)),
+before AS (SELECT src, dst FROM graph_edges, last_day WHERE edge_id < first_edge),
+verts AS (
+  SELECT vid FROM graph_vertices WHERE vid IS NOT NULL
+  UNION SELECT src FROM before WHERE src IS NOT NULL UNION SELECT dst FROM before WHERE dst IS NOT NULL),
+und AS (SELECT src, dst FROM before WHERE src <> dst UNION SELECT dst, src FROM before WHERE src <> dst),
+{COMPONENTS_RECURSIVE},
+now AS ({R.EDGE_COMPONENTS_SQL})
+SELECT vid, comp.label AS old_label, now.label AS new_label FROM comp JOIN now USING (vid) WHERE comp.label <> now.label
+"""
+

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from histograph.operators import components as CC
 from histograph.operators import graph as G
+from histograph.operators import rank
 from histograph.plans.derived_graphs import order_chain_edges, order_part_edges, order_part_vertices, order_vertices
 from histograph.plans.sql_parts import ADJACENCY_CTE, COMPONENTS_RECURSIVE, min_label_rounds_sql
 from histograph.session import materialize, work_dir
@@ -366,6 +367,11 @@ SELECT vid, label FROM comp
 """
 
 
+def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every vertex of the edge-table graph."""
+    return rank.page_rank(edge_table(spark, data_dir), vertex_table(spark, data_dir))
+
+
 def component_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = CC.component_sizes(edge_graph_components(spark, data_dir))
     return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("components"))

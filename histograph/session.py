@@ -94,7 +94,11 @@ def release(spark: SparkSession, stored: "Stored | None") -> None:
 
     Only folders this library wrote in the same run are ever passed here.
     """
-    if stored is None:
-        return
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stored.path)
+    if stored is not None:
+        delete_folder(spark, stored.path)
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run wrote, on whichever file system it lies."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -14,11 +14,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from histograph.session import delete_folder
+
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    """With ``keep``, a commit deletes the versions this object wrote before the last ``keep``."""
+
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keep = keep
+        self._written: list[int] = []
 
     def _data(self, version: int) -> str:
         return f"{self.path}/v{version:09d}"
@@ -43,10 +49,18 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self._data(version))
 
+    def _forget_old(self, version: int) -> None:
+        self._written = [*(v for v in self._written if v != version), version]
+        while self.keep and len(self._written) > self.keep:
+            old = self._written.pop(0)
+            delete_folder(self.spark, f"{self.path}/_commits/{old:09d}")  # the marker first
+            delete_folder(self.spark, self._data(old))
+
     def commit(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as ``version``, then mark it committed; returns the stored copy."""
         df.write.mode("overwrite").parquet(self._data(version))
         self.spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{self.path}/_commits/{version:09d}"
         )
+        self._forget_old(version)
         return self.read(version)

@@ -19,7 +19,7 @@ from histograph.sources.store import VersionedTable
 def maintain_labels(edges: DataFrame, job_dir: str, available_now: bool = True):
     """Start the label-maintaining stream over ``edges (src, dst)``; returns (query, store)."""
     spark = edges.sparkSession
-    store = VersionedTable(spark, f"{job_dir}/labels")
+    store = VersionedTable(spark, f"{job_dir}/labels", keep=2)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         committed = store.committed_versions()

@@ -38,7 +38,7 @@ def running_hourly_histogram(pixels: DataFrame, ts: str = "captured_at") -> Data
 def run_to_table(result: DataFrame, store_path: str, checkpoint: str, available_now: bool = True):
     """Start ``result`` in complete mode, committing each trigger's table to ``store_path``."""
     spark = result.sparkSession
-    store = VersionedTable(spark, store_path)
+    store = VersionedTable(spark, store_path, keep=2)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         store.commit(batch, batch_id)
