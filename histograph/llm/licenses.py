@@ -67,13 +67,16 @@ def find_notices(text: bytes) -> tuple[int, list[Match]]:
     joined = f" {b' '.join(words).decode()} "
     seeds, patterns = _searcher()
     found: dict[tuple[str, int], Match] = {}
+    at = spaces = 0  # the spaces before a place, counted on from match to match
     for end, owners in seeds.iter(joined):
         for notice, offset, size in owners:
             label, edits = NOTICES[notice]
             start = end + 1 - size - offset
             match = patterns[notice].search(joined, max(0, start - 1 - edits), start + len(notice) + 1 + edits)
             if match:
-                first = joined.count(" ", 0, match.start() + 1) - 1
+                place = match.start() + 1
+                spaces += joined.count(" ", at, place) - joined.count(" ", place, at)
+                at, first = place, spaces - 1
                 n_words = len(match.group().split())
                 errors = sum(match.fuzzy_counts)
                 old = found.get((notice, first))
