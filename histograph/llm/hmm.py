@@ -1,48 +1,48 @@
 """A hidden Markov language model, trained by Baum-Welch over all training texts.
 
-The model's alphabet is the most frequent words, the end of a text, and one symbol for all
-rarer words.  Within that symbol a word is as likely as its count plus one says, so every
-text of any words has a probability, and all of them add up to one.
+Every training word has its own probability in every state.  Texts are dealt into blocks,
+and each block knows its distinct words.  A round of training counts words by state within
+each block, sums the counts of each word over all blocks, and sends the sums back to the
+blocks that have the word.  So no task holds the whole vocabulary, however large it is.
+
+A state's counts are smoothed so that all states together give a word its count plus one,
+as single-token counts with one added do, and a word never seen in training one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histograph.llm.text import few_rows, slices, split_words
-from histograph.session import materialize
+from histograph.llm.text import few_rows, mix, slices, split_words
+from histograph.session import materialize, release
 
-#: Latent states, frequent words with a symbol of their own, and rounds of training.
+#: Latent states and rounds of training.
 STATES = 8
-ALPHABET = 1 << 13
 ROUNDS = 5
-#: Frequent words whose counts are sent to every task; the counts of all others are joined.
-KNOWN_WORDS = 1 << 16
 SEED = 5
+#: Texts share a block up to about so many tokens.
+BLOCK = 1 << 22
 
-_END, _RARE, _SYMBOLS = ALPHABET, ALPHABET + 1, ALPHABET + 2
+#: Stands for the end of a text among the hashes of words.
+_END = np.uint64(0)
 #: Texts are trained on in pieces of so many tokens, and in groups of about so many.
 _PIECE, _GROUP = 1 << 11, 1 << 18
+#: Blocks tell expected counts to such a part of one occurrence, which packs them to less than half.
+_PARTS = 1 << 12
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-class Known(NamedTuple):
-    """The most frequent training words: sorted hashes with counts and ranks."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    ranks: np.ndarray
-
-
 class Model(NamedTuple):
     """Probabilities of the first state, of the next state by state, and of symbols (rows) by state."""
 
@@ -51,49 +51,123 @@ class Model(NamedTuple):
     emit: np.ndarray
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in few_rows(batches, 2048):
-        parts = [split_words(_LOWER[data], offsets).hashes() for _, data, offsets in slices(batch.column(0))]
-        found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
+class States(NamedTuple):
+    """What all blocks share: first states, moves, and the expected number of tokens in each state."""
+
+    start: np.ndarray
+    move: np.ndarray
+    tokens: np.ndarray
+
 
+def _pack(values: np.ndarray) -> bytes:
+    """An array as its size and its compressed bytes, those of equal weight side by side."""
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
-def _encode(batches: Iterable[pa.RecordBatch], known: Known) -> Iterator[pa.RecordBatch]:
-    """Symbols of each text, sums over its known words, and its other words.  ``row`` tells rows apart."""
-    row_id = TaskContext.get().partitionId() << 40
-    weights = np.log10(known.counts + 1.0)
-    for batch in batches:
+
+def _unpack(packed: bytes, kind: str) -> np.ndarray:
+    data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _joined(packed: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_unpack(x, kind) for x in packed.to_pylist())])
+
+
+def _block(number: int, parts: list[tuple], n_texts: int) -> Iterator[pa.RecordBatch]:
+    """A block's texts as places among its distinct words, frequent ones first, then these words with their training counts."""
+    lengths = np.concatenate([x[1] for x in parts])
+    words, symbols = np.unique(np.concatenate([x[0] for x in parts]), return_inverse=True)
+    order = np.argsort(-np.bincount(symbols), kind="stable")  # small numbers pack well
+    place = np.empty(len(words), "<u4")
+    place[order] = np.arange(len(words))
+    words, symbols = words[order], place[symbols]
+    held_out = pa.concat_arrays([x[3] for x in parts])
+    trained = np.repeat(~held_out.to_numpy(zero_copy_only=False), lengths)
+    counts = np.bincount(symbols[trained], minlength=len(words))
+    texts = [_pack(x) for x in np.split(symbols, np.cumsum(lengths)[:-1])]
+    ids = pa.concat_arrays([x[2] for x in parts])
+    names = ["block", "doc_id", "held_out", "symbols", "words", "counts"]
+    none = pa.nulls(n_texts, pa.binary())
+    yield pa.RecordBatch.from_arrays([pa.array(np.full(n_texts, number)), ids, held_out, pa.array(texts, pa.binary()), none, none], names)
+    known = [pa.array([_pack(x)], pa.binary()) for x in (words.view("<i8"), counts.astype("<f8"))]
+    yield pa.RecordBatch.from_arrays([pa.array([number]), pa.nulls(1, ids.type), pa.nulls(1, pa.bool_()), pa.nulls(1, pa.binary()), *known], names)
+
+
+def _encode(batches: Iterable[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
+    """Deal a partition's texts into blocks."""
+    number, parts, n_tokens, n_texts = TaskContext.get().partitionId() << 32, [], 0, 0
+    for batch in few_rows(batches, 2048):
         for row, data, offsets in slices(batch.column(2)):
             words = split_words(_LOWER[data], offsets)
-            hashes, n = words.hashes().view(np.int64), len(offsets) - 1
-            place = np.minimum(np.searchsorted(known.words, hashes), len(known.words) - 1) if len(known.words) else None
-            hit = known.words[place] == hashes if place is not None else np.zeros(len(hashes), bool)
-            ranks = np.where(hit, known.ranks[place], ALPHABET) if place is not None else np.full(len(hashes), ALPHABET)
-            weight = np.where(hit, weights[place], 0.0) if place is not None else np.zeros(len(hashes))
-            symbols = np.where(ranks < ALPHABET, ranks, _RARE).astype("<u2")
-            ends = words.first[1:]
-            symbols = np.insert(symbols, ends, _END)
-            limits = pa.array(2 * (words.first + np.arange(n + 1)), pa.int32())
-
-            def summed(values: np.ndarray) -> pa.Array:
-                return pa.array(np.diff(np.concatenate([[0], np.cumsum(values)])[words.first]))
-
-            other = np.concatenate([[0], np.cumsum(~hit)])[words.first]
-            columns = [
-                pa.array(row_id + np.arange(n)),
-                batch.column(0).slice(row, n),
-                batch.column(1).slice(row, n),
-                pa.Array.from_buffers(pa.binary(), n, [None, limits.buffers()[1], pa.py_buffer(symbols.tobytes())]),
-                pa.array(np.diff(words.first) + 1),
-                summed(hit),
-                summed(weight),
-                summed(np.where(ranks >= ALPHABET, weight, 0.0)),
-                summed(ranks >= ALPHABET),
-                pa.ListArray.from_arrays(pa.array(other, pa.int32()), pa.array(hashes[~hit])),
-            ]
-            row_id += n
-            names = ["row", "doc_id", "held_out", "symbols", "n_tokens", "n_known", "known_log", "rare_log", "n_rare", "others"]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            hashes, n = np.insert(words.hashes(), words.first[1:], _END).view(np.int64), len(offsets) - 1
+            parts.append((hashes, np.diff(words.first) + 1, batch.column(0).slice(row, n), batch.column(1).slice(row, n)))
+            n_tokens, n_texts = n_tokens + len(hashes), n_texts + n
+            if n_tokens >= block:
+                yield from _block(number, parts, n_texts)
+                number, parts, n_tokens, n_texts = number + 1, [], 0, 0
+    if parts:
+        yield from _block(number, parts, n_texts)
+
+
+def _dealt(block: int, words: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
+    """A block's values by word, cut into ranges of words."""
+    order = np.argsort(words)
+    words, values = words[order], values[order]
+    bounds = np.array([(i << 64) // shards - (1 << 63) for i in range(shards)], np.int64)
+    cuts = np.append(np.searchsorted(words, bounds), len(words))
+    used = np.flatnonzero(np.diff(cuts))
+    spans = [slice(cuts[i], cuts[i + 1]) for i in used]
+    columns = [pa.array([_pack(x[at]) for at in spans], pa.binary()) for x in (words, values)]
+    return pa.table([pa.array(np.full(len(used), block)), pa.array(used), *columns], ["block", "shard", "words", "values"])
+
+
+def _deal_counts(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for batch in few_rows(batches, 1):
+        block, words, counts = (x[0].as_py() for x in batch.columns)
+        yield from _dealt(block, _unpack(words, "<i8"), _unpack(counts, "<f8"), shards).to_batches()
+
+
+def _leaning(words: np.ndarray, states: int) -> np.ndarray:
+    """How each word's count is first shared among the states: at random, but the same everywhere."""
+    salt = mix(np.arange(1, states + 1, dtype=np.uint64) + np.uint64(SEED << 32))
+    chance = (mix(words.view(np.uint64)[:, None] ^ salt) >> np.uint64(11)) + 0.5
+    shares = -np.log(chance * 2.0**-53)
+    return shares / shares.sum(axis=1, keepdims=True)
+
+
+def _sum_words(table: pa.Table, kind: str, states: int) -> pa.Table:
+    """Sum a range's words over all blocks and answer each block; first counts also give totals."""
+    parts = [_unpack(x, "<i8") for x in table["words"].to_pylist()]
+    words, place = np.unique(np.concatenate(parts), return_inverse=True)
+    values = _joined(table["values"], kind).reshape(len(place), -1)
+    sums = np.stack([np.bincount(place, x) for x in values.T], axis=1)
+    answers = np.split(sums.astype(kind)[place], np.cumsum([len(x) for x in parts])[:-1])
+    totals = [None] * len(parts)
+    if sums.shape[1] == 1:
+        totals[0] = [float((sums > 0).sum()), *(sums * _leaning(words, states)).sum(axis=0).tolist()]
+    columns = [table["block"], table["shard"], pa.array([_pack(x) for x in answers], pa.binary()), pa.array(totals, pa.list_(pa.float64()))]
+    return pa.table(columns, ["block", "shard", "values", "totals"])
+
+
+def _answers(table: pa.Table, name: str, kind: str, words: np.ndarray) -> np.ndarray:
+    """The ranges' answers in the order of the block's words, a row for each word."""
+    sums = _joined(table.sort_by("shard")[name].drop_null(), kind).reshape(len(words), -1)
+    ordered = np.empty_like(sums)
+    ordered[np.argsort(words)] = sums
+    return ordered
+
+
+def _emissions(table: pa.Table, words: np.ndarray, states: States) -> np.ndarray:
+    """For each word of a block and each state, how likely the word is, as a multiple of an unseen word."""
+    if table["sums"].null_count < len(table):
+        counts = _answers(table, "sums", "<f4", words).astype(float)
+    else:
+        counts = _answers(table, "counts", "<f8", words) * _leaning(words, len(states.start))
+    counts *= states.tokens.sum() / np.maximum(states.tokens, 1e-9)
+    counts += 1
+    return counts
 
 
 def _by_time(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,65 +218,78 @@ def expected_counts(symbols: np.ndarray, first: np.ndarray, model: Model) -> Mod
         moves += forward[before].T @ ahead
         backward[before] = ahead @ model.move.T
     backward *= forward
-    emit = np.stack([np.bincount(seen, backward[:, s], _SYMBOLS) for s in range(len(model.start))], axis=1)
+    emit = np.stack([np.bincount(seen, backward[:, s], len(model.emit)) for s in range(len(model.start))], axis=1)
     return Model(backward[: len(order)].sum(axis=0), moves * model.move, emit)
 
 
-def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    column = batch.column(0).cast(pa.large_binary())
-    limits = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    symbols = np.frombuffer(column.buffers()[2] or b"", "<u2", (limits[-1] - limits[0]) // 2, limits[0])
-    return symbols, (limits - limits[0]) // 2
-
-
-def _expect(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    """A task's counts as rows: symbols from 0, then a row for each state moved from, then the start."""
-    total = Model(*(np.zeros(x.shape) for x in model))
-    for batch in batches:
-        symbols, first = _sequences(batch)
-        cuts = [np.arange(a, b, _PIECE) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
-        first = np.append(np.concatenate(cuts), first[-1]) if cuts else first
-        at = 0
-        while at < len(first) - 1:
-            end = max(at + 1, int(np.searchsorted(first, first[at] + _GROUP, "right")) - 1)
-            part = expected_counts(symbols[first[at] : first[end]], first[at : end + 1] - first[at], model)
-            total = Model(*(a + b for a, b in zip(total, part)))
-            at = end
-    rows = np.concatenate([total.emit, total.move, total.start[None]])
-    seen = np.flatnonzero(rows.any(axis=1))
-    columns = [pa.array(rows[seen, s]) for s in range(rows.shape[1])]
-    yield pa.RecordBatch.from_arrays([pa.array(seen), *columns], ["place", *(f"s{s}" for s in range(rows.shape[1]))])
-
-
-def first_model(counts: np.ndarray, states: int = STATES, seed: int = SEED) -> Model:
-    """States that stay likely from word to word, each with its own random leaning among words."""
-    leaning = np.random.default_rng(seed).normal(size=(len(counts), states))
-    emit = (counts[:, None] + 1) * np.exp(leaning)
-    move = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
-    return Model(np.full(states, 1 / states), move, emit / emit.sum(axis=0))
-
-
-def improve(texts: DataFrame, model: Model) -> Model:
-    """One round of Baum-Welch over all rows' ``symbols``; the driver gets one row per symbol."""
-    states = len(model.start)
-    names = [f"s{s}" for s in range(states)]
-    counted = texts.select("symbols").mapInArrow(partial(_expect, model=model), "place long, " + ", ".join(f"{x} double" for x in names))
-    rows = np.full((_SYMBOLS + states + 1, states), 0.01)  # no event is impossible
-    for row in counted.groupBy("place").agg(*(F.sum(x).alias(x) for x in names)).collect():
-        rows[row.place] += row[1:]
-    emit, move, start = rows[:_SYMBOLS], rows[_SYMBOLS:-1], rows[-1]
-    return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
-
-
-def _likelihood(symbols: Column, model: Model) -> Column:
-    @F.arrow_udf("double")
-    def scored(column: pa.Array) -> pa.Array:
-        return pa.array(log10_likelihood(*_sequences(pa.RecordBatch.from_arrays([column], ["symbols"])), model))
-
-    return scored(symbols)
-
-
-def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", rounds: int = ROUNDS) -> DataFrame:
+def _texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of a block's texts, and where each text begins."""
+    texts = [_unpack(x, "<u4") for x in table["symbols"].drop_null().to_pylist()]
+    return np.concatenate([np.zeros(0, "<u4"), *texts]), np.cumsum([0, *map(len, texts)])
+
+
+def _expect(table: pa.Table, states: States, shards: int) -> pa.Table:
+    """A block's expected counts by word and state, and its totals: tokens by state, moves, and starts."""
+    symbols, first = _texts(table)
+    pieces = [symbols[i : min(i + _PIECE, b)] for a, b in zip(first[:-1].tolist(), first[1:].tolist()) for i in range(a, b, _PIECE)]
+    pieces.sort(key=len)  # pieces of like length take the fewest steps together
+    symbols, first = np.concatenate([symbols[:0], *pieces]), np.cumsum([0, *map(len, pieces)])
+    words = _joined(table["words"].drop_null(), "<i8")
+    emit = _emissions(table, words, states)
+    total = Model(*(np.zeros(x.shape) for x in (states.start, states.move, emit)))
+    place, at = np.zeros(len(emit), np.int64), 0
+    while at < len(first) - 1:
+        end = max(at + 1, int(np.searchsorted(first, first[at] + _GROUP, "right")) - 1)
+        group = symbols[first[at] : first[end]]
+        used = np.flatnonzero(np.bincount(group))  # few of the block's words, so that tables stay small
+        place[used] = np.arange(len(used))
+        part = expected_counts(place[group], first[at : end + 1] - first[at], Model(states.start, states.move, emit[used]))
+        total.emit[used] += part.emit
+        total.move[:] += part.move
+        total.start[:] += part.start
+        at = end
+    totals = np.concatenate([total.emit.sum(axis=0), total.move.ravel(), total.start]).tolist()
+    counts = (np.round(total.emit * _PARTS) / _PARTS).astype("<f4")
+    dealt = _dealt(table["block"][0].as_py(), words, counts, shards)
+    return dealt.append_column("totals", pa.array([totals] + [None] * (len(dealt) - 1), pa.list_(pa.float64())))
+
+
+def _totals(rows: DataFrame, n: int) -> np.ndarray:
+    """The sums of all rows' ``totals``, place by place."""
+    sums = np.zeros(n)
+    for place, value in rows.select(F.posexplode("totals").alias("place", "value")).groupBy("place").agg(F.sum("value")).collect():
+        sums[place] = value
+    return sums
+
+
+def _score(table: pa.Table, states: States, kinds: int) -> pa.Table:
+    """Each text's tokens, known tokens, and log10 probabilities by single-token counts and by the model."""
+    symbols, first = _texts(table)
+    words = _joined(table["words"].drop_null(), "<i8")
+    counts = _answers(table, "counts", "<f8", words)[:, 0]
+    scores = log10_likelihood(symbols, first, Model(states.start, states.move, _emissions(table, words, states)))
+    n_tokens, texts = np.diff(first), table.filter(pc.is_valid(table["symbols"]))
+    unseen = n_tokens * np.log10(round(states.tokens.sum()) + kinds + 1)
+    known, base = (np.add.reduceat(x[symbols], first[:-1]) for x in ((counts > 0).astype(int), np.log10(counts + 1)))
+    columns = [texts["doc_id"], texts["held_out"], *map(pa.array, (n_tokens, known, base - unseen, scores - unseen))]
+    return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+
+@contextmanager
+def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each job as it ends, so that rounds don't pile them up."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def score_texts(
+    docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", rounds: int = ROUNDS, block: int = BLOCK
+) -> DataFrame:
     """Train on the rows that are not ``held_out`` and score every text.
 
     A-Z is lower-cased, words are split at ASCII white space, and every text ends with an
@@ -211,37 +298,45 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     by the hidden Markov model).  A null text is an end token alone, a null ``held_out`` counts as true, and
     repeated rows count as often as they occur.  Without training rows the model knows nothing but its start.
     """
+    spark, n = docs.sparkSession, STATES
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(True)).alias("held_out"), F.col(text_col).alias("text"))
-    trained = texts.where("NOT held_out")
-    counts = trained.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = materialize(counts, "word-counts").df
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    by_hash = np.argsort(top["word"].to_numpy(), kind="stable")
-    known = Known(top["word"].to_numpy()[by_hash], top["n"].to_numpy()[by_hash], by_hash)
-
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {id_type}, held_out boolean, symbols binary, n_tokens long, n_known long, known_log double, rare_log double, n_rare long, others array<long>"
-    encoded = materialize(texts.mapInArrow(partial(_encode, known=known), schema), "encoded-texts").df
-
-    n_texts = encoded.where("NOT held_out").count()
-    words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = top["n"].to_numpy()[:ALPHABET]
-    n_rare, distinct_rare = int(words - frequent.sum()), distinct - len(frequent)
-    unigram = np.zeros(_SYMBOLS)
-    unigram[: len(frequent)], unigram[_END], unigram[_RARE] = frequent, n_texts, n_rare
-    model = first_model(unigram)
-    for _ in range(rounds):
-        model = improve(encoded.where("NOT held_out"), model)
-
-    others = encoded.select("row", F.explode("others").alias("word")).join(counts, "word")
-    others = others.groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + 1)).alias("log"))
-    scored = encoded.select("*", _likelihood(F.col("symbols"), model).alias("likelihood")).drop("symbols", "others").join(others, "row", "left")
-    n, log = F.coalesce("n", F.lit(0)), F.coalesce("log", F.lit(0.0))
-    total, kinds = int(words) + n_texts, distinct + (n_texts > 0)
-    base = F.col("known_log") + log + float(np.log10(n_texts + 1)) - F.col("n_tokens") * float(np.log10(total + kinds + 1))
-    score = F.col("likelihood") + F.col("rare_log") + log - F.col("n_rare") * float(np.log10(n_rare + distinct_rare + 1))
-    known_tokens = F.col("n_known") + n + int(n_texts > 0)
-    return scored.select(
-        "doc_id", "held_out", "n_tokens", known_tokens.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        base.alias("base_score"), score.alias("score"),
-    )
+    schema = f"block long, doc_id {id_type}, held_out boolean, symbols binary, words binary, counts binary"
+    encoded = materialize(texts.mapInArrow(partial(_encode, block=block), schema), "encoded-texts").df
+    texts, words = encoded.where("symbols IS NOT NULL").select("block", "doc_id", "held_out", "symbols"), encoded.where("words IS NOT NULL")
+    shards = max(1, words.count())  # as many ranges of words as blocks, so that both stay small
+
+    dealt, answer = "block long, shard long, words binary, values binary", "block long, shard long, values binary, totals array<double>"
+    counts = words.select("block", "words", "counts").mapInArrow(partial(_deal_counts, shards=shards), dealt)
+    with _brief_shuffles(spark):
+        counts = materialize(counts.groupBy("shard").applyInArrow(lambda table: _sum_words(table, "<f8", n), answer), "word-counts").df
+    kinds, *tokens = _totals(counts, 1 + n)
+    states = States(np.full(n, 1 / n), np.full((n, n), 0.1 / n) + 0.9 * np.eye(n), np.array(tokens))
+    train_tokens = round(sum(tokens))
+
+    words = words.select("block", "words")
+    counts = counts.select("block", "shard", F.col("values").alias("counts"))
+    no_sums = F.lit(None).cast("binary").alias("sums")
+    answers, stored = counts.select("*", no_sums), None
+    with _brief_shuffles(spark):
+        for _ in range(rounds):
+            rows = texts.where("NOT held_out").select("block", "symbols")
+            for more in (words, answers):
+                rows = rows.unionByName(more, allowMissingColumns=True)
+            expected = rows.groupBy("block").applyInArrow(lambda table: _expect(table, states, shards), dealt + ", totals array<double>")
+            expected = materialize(expected, "expected-counts")
+            release(spark, stored)
+            sums = _totals(expected.df, n + n * n + n)
+            move, start = sums[n : n + n * n].reshape(n, n) + 0.01, sums[-n:] + 0.01  # no event is impossible
+            states = States(start / start.sum(), move / move.sum(axis=1, keepdims=True), sums[:n])
+            summed = expected.df.drop("totals").groupBy("shard").applyInArrow(lambda table: _sum_words(table, "<f4", n), answer)
+            stored = materialize(summed, "word-states")
+            release(spark, expected)
+            answers = stored.df.select("block", "shard", F.lit(None).cast("binary").alias("counts"), F.col("values").alias("sums"))
+
+    rows = texts
+    for more in (words, counts.select("*", no_sums), *([answers] if rounds else [])):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    result = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    scored = rows.groupBy("block").applyInArrow(lambda table: _score(table, states, int(kinds)), result)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")

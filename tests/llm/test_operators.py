@@ -206,7 +206,7 @@ def test_kth_largest_is_exact_with_ties(spark):
 
 def test_forward_recursion_and_counts_match_all_paths():
     rng = np.random.default_rng(0)
-    emit = rng.random((hmm._SYMBOLS, 2))
+    emit = rng.random((8194, 2))
     model = hmm.Model(np.array([0.3, 0.7]), np.array([[0.9, 0.1], [0.4, 0.6]]), emit / emit.sum(axis=0))
     sequences = [rng.integers(0, 50, n) for n in (1, 5, 3)]
     first = np.cumsum([0, *map(len, sequences)])
@@ -242,6 +242,19 @@ def test_language_model_base_counts_and_held_out_gain(spark, docs, texts):
     assert score > 0.9 * base
 
 
+def test_language_model_learns_states_of_rare_words(spark):
+    """Words beyond the most frequent ones, alike in number, tell by state which words follow."""
+    rng = random.Random(2)
+    topics = [[f"{a}{i}" for i in range(6000)] for a in "xy"]
+    made = [(i, " ".join(rng.choices(topics[i % 2], k=400))) for i in range(400)]
+    common = " ".join(f"c{i} " * 60 for i in range(8200))  # fills the ranks of the most frequent words
+    rows = spark.createDataFrame([*made, (401, common)], "doc_id long, text string")
+    for block in (hmm.BLOCK, 20000):
+        scored = hmm.score_texts(rows, F.col("doc_id") % 5 == 0, block=block).where("held_out")
+        base, score, tokens = scored.agg(F.sum("base_score"), F.sum("score"), F.sum("n_tokens")).first()
+        assert (score - base) / tokens > 0.15  # two topics of equal size: log10(2) = 0.3 at most
+
+
 def test_merkle_roots_and_branches(spark):
     pairs = [("a. b\nc\n\nd", "a. b\nc\n\nd"), ("a. b\nc\n\nd", "a. b\nX\n\nd"), (None, ""), ("a b", "a\nb"), ("a\nb", "a\n\nb"), ("x", "y")]
     rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "doc_id long, a string, b string")
