@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histograph.llm import hmm, licenses, mixing, packing, quality, resampling, simhash, substrings
+from histograph.llm import hmm, licenses, mixing, neighbours, packing, quality, resampling, simhash, substrings
 from histograph.llm.text import few_rows
 from histograph.llm.tokens import tokenizer_spec
 from histograph.sources.tables import read_table
@@ -82,3 +82,8 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability by a language model that never saw a seventh of them."""
     docs = read_table(spark, data_dir, "documents")
     return hmm.score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
