@@ -11,8 +11,8 @@ from histograph.session import materialize
 LEVELS = ["domain", "lang", "source"]
 MAX_EPOCHS = 4
 SEED = 11
-#: Hash ranges that a source's epoch is divided into to find where its token prefix ends.
-_RANGES = 1 << 10
+#: Documents of a source that are put in order at once to find where its token prefix ends.
+FEW = 1 << 10
 
 
 def text_form(text: Column) -> Column:
@@ -60,6 +60,48 @@ def _place(epoch: Column, doc_id: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), epoch, doc_id)
 
 
+def crossing_documents(placed: DataFrame) -> DataFrame:
+    """The document of each leaf that its last epoch has no full room for.
+
+    ``placed`` has a row per document: the :data:`LEVELS`, the epoch's ``rest`` of the budget, ``place`` and
+    ``tokens``.  Returns the levels, ``end`` (the place), ``left`` (what the documents before it leave of the rest) and ``next`` (its
+    tokens; documents of one place go together).  Places are narrowed down range by range, so that no
+    leaf's documents meet in one task.
+    """
+    inside, shift = placed.withColumn("before", F.lit(0).cast("long")), 56
+    while True:
+        upto = Window.partitionBy(LEVELS).orderBy("range")
+        ranges = inside.withColumn("range", F.shiftright("place", shift)).groupBy(*LEVELS, "rest", "before", "range")
+        ranges = ranges.agg(F.sum("tokens").alias("n"), F.count("*").alias("rows"))
+        ranges = ranges.withColumn("upto", F.col("before") + F.sum("n").over(upto)).where("upto > rest")
+        last = ranges.groupBy(*LEVELS, "rest").agg(F.min(F.struct("range", (F.col("upto") - F.col("n")).alias("before"), "n", "rows")).alias("last"))
+        stored = materialize(last.select(*LEVELS, "rest", "last.*"), "epoch-ranges", {"rows": F.max("rows")})
+        if not shift:
+            return stored.df.select(*LEVELS, F.col("range").alias("end"), (F.col("rest") - F.col("before")).alias("left"), F.col("n").alias("next"))
+        found = stored.df.select(*LEVELS, "range", "before")
+        inside = placed.withColumn("range", F.shiftright("place", shift)).join(found, [*LEVELS, "range"]).drop("range")
+        shift = shift - 8 if (stored.metrics["rows"] or 0) > FEW else 0
+
+
+def spend_rest(leaves: DataFrame) -> DataFrame:
+    """Decide which leaves also take the document that crosses the end of their budget.
+
+    ``leaves`` has ``left``, ``next`` and ``empty``, whether the leaf has nothing yet.  An empty leaf takes it.
+    For the others what siblings leave unspent is put together and buys as many of these documents as come
+    closest to it; the rest goes to the siblings of their parent, and so on up the tree.
+    Adds ``extra``.
+    """
+    leaves = leaves.withColumn("extra", F.col("empty"))
+    for depth in range(len(LEVELS) - 1, -1, -1):
+        branch = Window.partitionBy(LEVELS[:depth])
+        unspent = F.sum(F.col("left") - F.when(F.col("extra"), F.col("next")).otherwise(0)).over(branch)
+        price = F.when(F.col("extra"), 0).otherwise(F.col("next"))
+        order = branch.orderBy(F.col("next") - 2 * F.col("left"), *LEVELS).rowsBetween(Window.unboundedPreceding, 0)
+        leaves = leaves.withColumns({"unspent": unspent, "price": F.sum(price).over(order)})
+        leaves = leaves.withColumn("extra", F.col("extra") | (F.col("price") - F.col("next") / 2 <= F.col("unspent"))).drop("unspent", "price")
+    return leaves
+
+
 def mix_sources(
     docs: DataFrame, domain: Column | None = None, weights: DataFrame | None = None, total: float | None = None,
     id_col: str = "doc_id", text_col: str = "text", max_epochs: int = MAX_EPOCHS, seed: int = SEED,
@@ -70,11 +112,11 @@ def mix_sources(
     square root of its tokens, which lifts small sources.  ``total`` defaults to the tokens at
     hand.  Tokens are words between white space.  Each epoch of a leaf has a seeded order of its own.  The
     leaf gets all documents for each epoch its budget covers, and of the next epoch the
-    documents from the start whose tokens still fit.
+    documents from the start whose tokens still fit.  Whether it gets one more is for :func:`spend_rest` to say.
 
     Returns a row per document and epoch with all columns of ``docs`` and one more for the epoch, from
-    0, and that column's name.  Null levels count as empty names, null texts as no tokens.  Rows with equal ids are taken
-    or left together.
+    0, and that column's name.  A source without a budget or without words is left out.  Null levels count
+    as empty names, null texts as no tokens.  Rows with equal ids are taken or left together.
     """
     epoch = "epoch"
     while epoch in docs.columns:
@@ -96,20 +138,16 @@ def mix_sources(
     plan = budgets(leaves, total, max_epochs).withColumn("epochs", epochs)
     plan = materialize(plan.withColumn("rest", F.col("budget") - F.col("epochs") * F.col("tokens")), "budgets").df
 
-    # Where in its order does each leaf's last epoch end?  First the hash range, then the document in it.
-    placed = sizes.join(plan.select(*LEVELS, "epochs", "rest"), LEVELS).withColumn("place", _place(F.col("epochs"), F.col("id"), seed))
-    placed = placed.withColumn("range", F.shiftright("place", 54))
-    upto = Window.partitionBy(LEVELS).orderBy("range")
-    ranges = placed.groupBy(*LEVELS, "range", "rest").agg(F.sum("tokens").alias("n")).withColumn("upto", F.sum("n").over(upto))
-    last = ranges.where("upto > rest").groupBy(LEVELS).agg(F.min(F.struct("range", (F.col("upto") - F.col("n")).alias("before"))).alias("last"))
-    inside = placed.join(last.select(*LEVELS, "last.range", "last.before"), [*LEVELS, "range"])
-    inside = inside.withColumn("upto", F.col("before") + F.sum("tokens").over(Window.partitionBy(LEVELS).orderBy("place")))
-    ends = inside.groupBy(LEVELS).agg(F.min(F.when(F.col("upto") > F.col("rest"), F.col("place"))).alias("end"))
-    ends = materialize(plan.join(ends, LEVELS, "left").select(*[F.col(x).alias(f"_{x}") for x in LEVELS], "epochs", "end"), "epoch-ends").df
+    open_ends = plan.where((F.col("budget") > 0) & (F.col("epochs") < max_epochs)).select(*LEVELS, "epochs", "rest")
+    placed = sizes.join(open_ends, LEVELS).select(*LEVELS, "rest", "tokens", _place(F.col("epochs"), F.col("id"), seed).alias("place"))
+    ends = plan.join(crossing_documents(placed), LEVELS)
+    ends = spend_rest(ends.withColumn("empty", (F.col("epochs") == 0) & (F.col("left") == F.col("rest")))).select(*LEVELS, "end", "extra")
+    ends = plan.join(ends, LEVELS, "left").select(*[F.col(x).alias(f"_{x}") for x in LEVELS], "epochs", "end", "extra", "budget")
+    ends = materialize(ends.where("budget > 0").drop("budget"), "epoch-ends").df
 
     same = [p == ends[f"_{name}"] for p, name in zip(path, LEVELS)]
-    partly = ends.end.isNull() | (_place(ends.epochs, docs[id_col], seed) < ends.end)
+    place = _place(ends.epochs, docs[id_col], seed)
+    partly = ends.end.isNull() | (place < ends.end) | (ends.extra & (place == ends.end))
     copies = ends.epochs + F.when(partly & (ends.epochs < max_epochs), 1).otherwise(0)
-    joined = docs.join(ends, same[0] & same[1] & same[2]).select(*[docs[c] for c in docs.columns], copies.alias("_copies"))
-    numbers = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias(epoch)
-    return joined.where("_copies > 0").select(*docs.columns, numbers), epoch
+    numbers = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
+    return docs.join(ends, same[0] & same[1] & same[2]).select(*[docs[c] for c in docs.columns], F.explode(numbers).alias(epoch)), epoch

@@ -97,12 +97,66 @@ def test_mixing_fills_each_budget_with_a_seeded_prefix(docs, texts):
     taken = Counter((r.doc_id, r[epoch]) for r in mixed.collect())
     assert set(taken.values()) == {1} and max(e for _, e in taken) < mixing.MAX_EPOCHS
     size = [len(ref.words_of(t)) for t in texts]
-    tokens = sum(size[i] for i, _ in taken)
-    assert 9000 - max(size) <= tokens <= 9000
+    assert abs(9000 - sum(size[i] for i, _ in taken)) <= max(size) / 2
     again, _ = mixing.mix_sources(docs.repartition(7), domain=F.lit("all"), total=9000.0)
     assert Counter((r.doc_id, r.epoch) for r in again.collect()) == taken
 
 
+def test_one_long_document_neither_empties_a_source_nor_wastes_its_budget(spark):
+    rows = [(1, "word " * 31, "a"), (2, "word " * 1000, "a"), (3, "word " * 50, "b")]
+    docs = spark.createDataFrame([(*r, "other") for r in rows], "doc_id long, text string, source string, _copies string")
+    for seed in range(6):
+        mixed, _ = mixing.mix_sources(docs, seed=seed)
+        found = mixed.collect()
+        assert {r.source for r in found} == {"a", "b"} and abs(sum(len(r.text.split()) for r in found) - 1081) <= 500
+
+
+@pytest.mark.parametrize("few", [0, 1 << 10])
+def test_mixing_equals_a_document_by_document_selection(spark, monkeypatch, few):
+    """Leaves take documents in order until one doesn't fit; what is left buys more, from the lowest branch up."""
+    monkeypatch.setattr(mixing, "FEW", few)
+    rng = random.Random(6)
+    rows = [(i, "w " * rng.choice([0, 1, 5, 40, 300]), f"l{i % 3}", f"s{i * i % 7}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    leaves = sorted({("d", r[2], r[3]) for r in rows})
+    weights = spark.createDataFrame([(*x, float(i % 4)) for i, x in enumerate(leaves)], "domain string, lang string, source string, weight double")
+    total = 20_000.0
+    found = Counter((r.doc_id, r.epoch) for r in mixing.mix_sources(docs, F.lit("d"), weights, total)[0].collect())
+
+    size = {r[0]: len(r[1].split()) for r in rows}
+    members = {x: [r[0] for r in rows if ("d", r[2], r[3]) == x] for x in leaves}
+    sizes = spark.createDataFrame([(*x, sum(size[i] for i in members[x])) for x in leaves], "domain string, lang string, source string, tokens long")
+    budgets = {(r.domain, r.lang, r.source): r.budget for r in mixing.budgets(sizes.join(weights, mixing.LEVELS), total).collect()}
+    places = spark.range(400).select("id", *(F.xxhash64(F.lit(mixing.SEED), F.lit(e), "id").alias(f"e{e}") for e in range(4))).collect()
+    expected, ends = Counter(), {}
+    for leaf, ids in members.items():
+        budget, tokens = budgets[leaf], sum(size[i] for i in ids)
+        epochs = int(budget / tokens + 1e-9)
+        expected.update((i, e) for i in ids for e in range(epochs))
+        if epochs == mixing.MAX_EPOCHS or not budget:
+            continue
+        rest = budget - epochs * tokens
+        left = rest
+        for i in sorted(ids, key=lambda i: places[i][f"e{epochs}"]):
+            if size[i] > left:
+                ends[leaf] = [left, size[i], (i, epochs), not epochs and left == rest]
+                break
+            left -= size[i]
+            expected[i, epochs] += 1
+    bought = {leaf for leaf, x in ends.items() if x[3]}
+    for depth in (2, 1, 0):
+        for branch in {leaf[:depth] for leaf in ends}:
+            inside = [leaf for leaf in ends if leaf[:depth] == branch]
+            unspent, price, before = sum(ends[x][0] - ends[x][1] * (x in bought) for x in inside), 0, set(bought)
+            for leaf in sorted(inside, key=lambda x: (ends[x][1] - 2 * ends[x][0], x)):
+                price += 0 if leaf in before else ends[leaf][1]
+                if price - ends[leaf][1] / 2 <= unspent:
+                    bought.add(leaf)
+    expected.update(ends[leaf][2] for leaf in bought)
+    assert found == expected
+    assert abs(sum(size[i] * n for (i, _), n in found.items()) - sum(budgets.values())) <= 150
+
+
 def test_notices_match_all_exact_places_and_small_errors(spark):
     phrases = ["cc by", "general public license", "all rights reserved"]
     texts = [
