@@ -8,7 +8,6 @@ from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -149,12 +148,13 @@ def pack(
     plan = plan_bins({r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
 
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        length, rank = length.to_numpy(np.int64), rank.to_numpy(np.int64)
+    @F.arrow_udf("struct<sequence_id:bigint,offset:bigint>")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        length, rank = length.to_numpy(zero_copy_only=False), rank.to_numpy(zero_copy_only=False)
         row = plan[np.searchsorted(plan[:, 0] << 48 | plan[:, 1], length << 48 | rank, "right") - 1]
         nth = rank - row[:, 1]
-        return pd.DataFrame({"sequence_id": row[:, 3] + nth // row[:, 2], "offset": row[:, 4] + nth % row[:, 2] * row[:, 0]})
+        places = [row[:, 3] + nth // row[:, 2], row[:, 4] + nth % row[:, 2] * row[:, 0]]
+        return pa.StructArray.from_arrays([pa.array(x) for x in places], ["sequence_id", "offset"])
 
     before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select("length", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rank"))

@@ -6,12 +6,10 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from histograph.llm.text import Words, mix, slices, span_hashes, split_words
 from histograph.session import materialize
@@ -118,6 +116,10 @@ def base_failed(m: Column) -> Column:
     return (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words)
 
 
+#: A sparse vector as Spark's Parquet files hold it, which spares a function from arrays to vectors.
+_VECTOR = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+
+
 def _training_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Relative frequencies of each labelled text's features."""
     for batch in batches:
@@ -130,10 +132,10 @@ def _training_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 place, counts = np.unique(np.concatenate(found), return_counts=True)
                 places.append(place)
                 shares.append(counts / np.where(place < BUCKETS, max(len(found[0]), 1), max(len(found[1]), 1)))
-            label = batch.column(0).slice(row, len(places))
-            yield pa.RecordBatch.from_arrays(
-                [label, pa.array(places, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float64()))], ["label", "places", "shares"]
-            )
+            kind, size = np.zeros(len(places), np.int8), np.full(len(places), 2 * BUCKETS, np.int32)
+            columns = [pa.array(kind), pa.array(size), pa.array(places, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float64()))]
+            features = pa.StructArray.from_arrays(columns, ["type", "size", "indices", "values"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(places)), features], ["label", "features"])
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, good: Column, rows: int, id_col: str, text_col: str) -> DataFrame:
@@ -155,26 +157,29 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     weights; the others fit the scale and shift that turn a score into a probability.
     With labels of one kind only, or none, every text gets probability one.
     """
-    as_vector = F.udf(lambda places, shares: SparseVector(2 * BUCKETS, places, shares), VectorUDT())
+    from pyspark.ml.classification import LogisticRegression  # workers that only score do without
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.linalg import VectorUDT
+
     sample = labelled_sample(docs, labels, F.col("quality") == 1, rows, id_col, text_col)
-    sample = sample.mapInArrow(_training_rows, "label double, places array<int>, shares array<double>")
-    sample = materialize(sample.withColumn("held_out", F.xxhash64("places") % 4 == 0), "quality-sample").df
-    kinds = {(r.held_out, r.label) for r in sample.select("held_out", "label").distinct().collect()}
+    sample = sample.mapInArrow(_training_rows, f"label double, features {_VECTOR}")
+    stored = materialize(sample.withColumn("held_out", F.xxhash64("features.indices") % 4 == 0), "quality-sample")
+    kinds = {(r.held_out, r.label) for r in stored.df.select("held_out", "label").distinct().collect()}
     if len({label for _, label in kinds}) < 2:
         return Classifier(np.zeros(2 * BUCKETS), 0.0, 500.0)
-    features = sample.select("label", "held_out", as_vector("places", "shares").alias("features"))
-    fitted = LogisticRegression(maxIter=40, regParam=0.01).fit(features.where("NOT held_out") if len(kinds) == 4 else features)
+    schema = StructType().add("label", "double").add("features", VectorUDT()).add("held_out", "boolean")
+    sample = docs.sparkSession.read.schema(schema).parquet(stored.path)
+    fitted = LogisticRegression(maxIter=40, regParam=0.01).fit(sample.where("NOT held_out") if len(kinds) == 4 else sample)
     weights = fitted.coefficients.toArray()
     if len(kinds) < 4:  # too few rows to hold any out
         return Classifier(weights, 1.0, float(fitted.intercept))
 
-    @F.pandas_udf("double")
-    def score(places: pd.Series, shares: pd.Series) -> pd.Series:
-        return pd.Series([float(weights[p] @ s) for p, s in zip(places, shares)])
+    @F.arrow_udf("double")
+    def score(features: pa.Array) -> pa.Array:
+        return pa.array([float(weights[x["indices"]] @ np.array(x["values"])) for x in features.to_pylist()], pa.float64())
 
-    held_out = sample.where("held_out").select("label", F.array(score("places", "shares")).alias("scores"))
-    one = F.udf(lambda scores: SparseVector(1, [0], scores), VectorUDT())
-    calibrated = LogisticRegression(regParam=1e-4).fit(held_out.select("label", one("scores").alias("features")))
+    held_out = stored.df.where("held_out").select("label", array_to_vector(F.array(score("features"))).alias("features"))
+    calibrated = LogisticRegression(regParam=1e-4).fit(held_out)
     return Classifier(weights, float(calibrated.coefficients[0]), float(calibrated.intercept))
 
 
@@ -192,6 +197,10 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that :func:`judge` keeps, with all their columns."""
+    """The documents that :func:`judge` keeps, with all their columns.
+
+    Null and empty texts go, as they are too short.  Repeated rows are judged alike, each for itself.  An
+    empty table stays empty, and without labels only the fixed limits decide.
+    """
     m = measures(F.col(text_col), fit_classifier(docs, labels, id_col, text_col))
     return docs.where(~base_failed(m) & (m.probability >= MIN_PROBABILITY))

@@ -33,17 +33,15 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     if not words:
         return 0
     joined = b" ".join(words)
-    if len(words) <= shingle_words:
-        hashes = [xxhash.xxh64_intdigest(joined, SEED)]
-    else:
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-        starts = np.concatenate([[0], ends[:-1] + 1])[: 1 - shingle_words or None]
-        hashes = [xxhash.xxh64_intdigest(joined[a:b], SEED) for a, b in zip(starts.tolist(), ends[shingle_words - 1 :].tolist())]
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    ends = ends[min(shingle_words, len(words)) - 1 :]
     bits = np.zeros(64, np.int64)
-    for at in range(0, len(hashes), _BLOCK // 64):
-        part = np.array(hashes[at : at + _BLOCK // 64], "<u8").view(np.uint8).reshape(-1, 8)
+    for at in range(0, len(ends), _BLOCK // 64):
+        spans = zip(starts[at : at + _BLOCK // 64].tolist(), ends[at : at + _BLOCK // 64].tolist())
+        part = np.array([xxhash.xxh64_intdigest(joined[a:b], SEED) for a, b in spans], "<u8").view(np.uint8).reshape(-1, 8)
         bits += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * bits > len(hashes), bitorder="little").view("<i8")[0])
+    return int(np.packbits(2 * bits > len(ends), bitorder="little").view("<i8")[0])
 
 
 def _fingerprints(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -108,6 +106,7 @@ def _keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = batch.column(0).to_numpy(zero_copy_only=False)
         keys, owners = bucket_keys(prints)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(prints[owners])], ["key", "simhash"])
+    golay_index.cache_clear()  # the worker goes on to other tasks
 
 
 def spanning_links(prints: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[int, int]]:
@@ -197,7 +196,14 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Keep one document of each group of near copies: the one with the smallest id.
 
     All columns stay.  Ids are taken to be unique: rows that share an id stay or go
-    together, and of rows equal in id and text one stays.  Rows without an id stay.
+    together, but of rows equal in id and text one stays.  All rows without an id stay.
     """
     gone = near_copies(docs, id_col, text_col).where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(gone, id_col, "left_anti").dropDuplicates([id_col, text_col]).select(docs.columns)
+    kept = docs.join(gone, id_col, "left_anti").select(docs.columns)
+    key = [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")]
+    again = docs.where(F.col(id_col).isNotNull()).groupBy(*key).count().where("count > 1").select("id", "hash")
+    again, metrics, _ = materialize(again, "repeated-rows", {"n": F.count("*")})
+    if not metrics["n"]:
+        return kept
+    same = (kept[id_col] == again.id) & (F.xxhash64(kept[text_col]) == again.hash)
+    return kept.join(again, same, "left_anti").unionByName(kept.join(again, same, "left_semi").dropDuplicates([id_col, text_col]))

@@ -18,6 +18,7 @@ SLICE_BYTES = 1 << 18
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
 _FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
 _tables: list[np.ndarray] = []
 
 
@@ -35,10 +36,15 @@ class Words(NamedTuple):
 
 
 def few_rows(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """The same rows in small batches, so that few are Python objects at a time."""
+    """The same rows in small batches, so that few are Python objects at a time: a single one if it is large."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        start = 0
+        while start < batch.num_rows:
+            part = batch.slice(start, rows)
+            while part.num_rows > 1 and part.nbytes > 4 * SLICE_BYTES:
+                part = part.slice(0, part.num_rows // 2)
+            yield part
+            start += part.num_rows
 
 
 def slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -78,21 +84,30 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> list[np.ndarray]:
-    """Powers of the hash factor and of its inverse modulo 2**64, at least ``n`` of each."""
-    if not _tables or len(_tables[0]) < n:
-        size = max(n, SLICE_BYTES + 1)
-        _tables[:] = []
-        for factor in (_FACTOR, pow(_FACTOR, -1, 1 << 64)):
-            table = np.full(size, factor, np.uint64)
+def _powers() -> list[np.ndarray]:
+    """Powers of the hash factor and of its inverse modulo 2**64, as many as a slice needs."""
+    if not _tables:
+        for factor in (_FACTOR, _INVERSE):
+            table = np.full(SLICE_BYTES, factor, np.uint64)
             table[0] = 1
             _tables.append(np.multiply.accumulate(table))
     return _tables
 
 
+def _far_powers(factor: int, length: int) -> np.ndarray:
+    """Powers of a factor at every multiple of the slice size up to ``length``."""
+    return np.array([pow(factor, i, 1 << 64) for i in range(0, length + 1, SLICE_BYTES)], np.uint64)
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash ``values[start:end]`` for every span; equal contents have equal hashes anywhere."""
-    power, inverse = _powers(len(values) + 1)
+    power, inverse = _powers()
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * power[: len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts])
+    for at, far in zip(range(0, len(values), SLICE_BYTES), _far_powers(_FACTOR, len(values))):
+        part = values[at : at + SLICE_BYTES].astype(np.uint64) + np.uint64(1)
+        part *= power[: len(part)] * far
+        total[at + 1 : at + 1 + len(part)] = np.cumsum(part) + total[at]
+    back = inverse[starts % SLICE_BYTES]
+    if len(values) >= SLICE_BYTES:
+        back *= _far_powers(_INVERSE, len(values))[starts // SLICE_BYTES]
+    return mix((total[ends] - total[starts]) * back)
