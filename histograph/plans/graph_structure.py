@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from histograph.operators import bridges
 from histograph.operators.merges import component_merges
 from histograph.sources.tables import read_table
 
@@ -12,3 +13,8 @@ def merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which edge joined which groups of vertices, and when: how today's components grew together."""
     merges = component_merges(read_table(spark, data_dir, "graph_edges"), "created_at", "edge_id")
     return merges.select("edge_id", "created_at", "kept_label", "lost_label", "size")
+
+
+def fragile_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links whose loss would split a component, and how many vertices would break off."""
+    return bridges.fragile_links(read_table(spark, data_dir, "graph_edges"))

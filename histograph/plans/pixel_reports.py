@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histograph.operators import histogram as H
+from histograph.operators import similar
 from histograph.operators.deliveries import HistogramStore
 from histograph.plans.sql_parts import LENIENT_PIXELS_CTE, unpivot_sql
 from histograph.session import work_dir
@@ -287,3 +288,26 @@ SELECT fh.file_name, fh.channel, CAST(ft.n AS BIGINT) AS pixels,
 FROM fh JOIN ah USING (channel, v) JOIN tot USING (channel) JOIN ft USING (file_name, channel)
 GROUP BY fh.file_name, fh.channel, ft.n
 """
+
+
+def similar_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every image, the five others whose colour histograms are most like its own."""
+    found = similar.similar_images(read_table(spark, data_dir, "pixel_rows"))
+    return found.select(F.col("id").alias("image_id"), F.col("other").alias("similar_id"), "distance")
+
+
+SIMILAR_IMAGES_SQL = """
+WITH v AS (
+  SELECT image_id, unnest([{'c': 1, 'i': red}, {'c': 2, 'i': green}, {'c': 3, 'i': blue}], recursive := true) FROM pixel_rows
+), b AS (SELECT image_id, c, i, count(*) AS n FROM v WHERE i IS NOT NULL GROUP BY ALL),
+s AS (SELECT image_id, c, i, n / sum(n) OVER (PARTITION BY image_id, c) AS share FROM b),
+whole AS (SELECT image_id FROM s GROUP BY image_id HAVING count(DISTINCT c) = 3),
+d AS (
+  SELECT x.image_id, y.image_id AS similar_id,
+         1 - (SELECT coalesce(sum(least(p.share, q.share)), 0) / 3 FROM s p JOIN s q USING (c, i)
+              WHERE p.image_id = x.image_id AND q.image_id = y.image_id) AS distance
+  FROM whole x JOIN whole y ON x.image_id <> y.image_id
+)
+SELECT image_id, similar_id, distance FROM d
+QUALIFY row_number() OVER (PARTITION BY image_id ORDER BY distance, similar_id) <= 5
+"""

@@ -6,6 +6,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
+from histograph.operators import bridges
 from histograph.operators.merges import component_merges
 from histograph.plans import graph_structure as S
 
@@ -50,3 +51,87 @@ def test_merge_history(spark, request, folder):
     assert sorted((r.edge_id, r.kept_label, r.lost_label, r.size) for r in found) == expected
     times = {r[0]: r[3] for r in edge_rows(data_dir)}
     assert all(times[r.edge_id].replace(tzinfo=None) == r.created_at for r in found)
+
+
+def plain_bridges(pairs):
+    """Remove each link in turn and see what can still be reached."""
+    near = defaultdict(set)
+    for a, b in pairs:
+        if a is not None and b is not None and a != b:
+            near[a].add(b)
+            near[b].add(a)
+
+    def reach(start, without):
+        seen, todo = {start}, [start]
+        while todo:
+            v = todo.pop()
+            for u in near[v]:
+                if u not in seen and {u, v} != without:
+                    seen.add(u)
+                    todo.append(u)
+        return seen
+
+    found = []
+    for a, b in {(min(v, u), max(v, u)) for v in near for u in near[v]}:
+        below = reach(a, {a, b})
+        if b not in below:
+            found.append((a, b, min(len(below), len(reach(b, {a, b})))))
+    return sorted(found)
+
+
+def links_of(spark, pairs):
+    found = bridges.fragile_links(spark.createDataFrame(pairs, "src long, dst long")).collect()
+    return sorted((r.a, r.b, r.split_size) for r in found)
+
+
+def test_fragile_links_of_random_graphs(spark):
+    rng = random.Random(4)
+    pairs = [(rng.randrange(80), rng.randrange(80)) for _ in range(75)] + [(1, None), (None, 2), (3, 3), (100, 101), (101, 100)]
+    assert links_of(spark, pairs) == plain_bridges(pairs)
+    assert links_of(spark, []) == []
+
+
+def test_fragile_links_of_long_paths_hubs_and_cycles(spark):
+    path = [(i, i + 1) for i in range(500)]
+    star = [(1000, i) for i in range(1001, 1400)]
+    ring = [(i, i + 1) for i in range(2000, 2050)] + [(2050, 2000), (2050, 1000)]
+    assert links_of(spark, path + star + ring) == plain_bridges(path + star + ring)
+
+
+def test_fragile_links_of_the_odd_table(spark, odd_dir):
+    found = sorted((r.a, r.b, r.split_size) for r in S.fragile_links(spark, odd_dir).collect())
+    assert found == tarjan_bridges([(r[1], r[2]) for r in edge_rows(odd_dir)])
+
+
+def tarjan_bridges(pairs):
+    """Bridges by the lowest vertex that a depth-first search gets back to."""
+    near = defaultdict(set)
+    for a, b in pairs:
+        if a is not None and b is not None and a != b:
+            near[a].add(b)
+            near[b].add(a)
+    found, order = [], {}
+    for start in near:
+        if start in order:
+            continue
+        low, size, tree, order[start] = {start: len(order)}, {start: 1}, [], len(order)
+        stack = [(start, None, iter(near[start]))]
+        while stack:
+            v, parent, rest = stack[-1]
+            for u in rest:
+                if u not in order:
+                    order[u] = low[u] = len(order)
+                    size[u] = 1
+                    stack.append((u, v, iter(near[u])))
+                    break
+                if u != parent:
+                    low[v] = min(low[v], order[u])
+            else:
+                stack.pop()
+                if parent is not None:
+                    low[parent] = min(low[parent], low[v])
+                    size[parent] += size[v]
+                    if low[v] > order[parent]:
+                        tree.append((min(v, parent), max(v, parent), size[v]))
+        found += [(a, b, min(n, size[start] - n)) for a, b, n in tree]
+    return sorted(found)
