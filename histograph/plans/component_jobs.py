@@ -26,6 +26,7 @@ from histograph.plans import graph_reports as R
 from histograph.plans.sql_parts import COMPONENTS_RECURSIVE
 from histograph.session import materialize, work_dir
 from histograph.sources import adjacency as A
+from histograph.sources.label_history import LabelHistory
 from histograph.sources.sinks import write_component_sizes
 from histograph.sources.store import VersionedTable
 from histograph.sources.tables import read_table
@@ -216,43 +217,25 @@ def lineitem_bipartite_components(spark: SparkSession, data_dir: str) -> DataFra
 # --- incremental maintenance -------------------------------------------------------------
 
 
-def merge_into_labels(labels: DataFrame | None, vertices: DataFrame | None, edges: DataFrame | None) -> DataFrame:
-    """Labels after adding ``vertices`` and undirected ``edges`` to a labelled graph.
+def changed_labels(labels: DataFrame, vertices: DataFrame | None, edges: DataFrame | None) -> DataFrame:
+    """``vid`` and ``label`` of the vertices that are new or get a lower label through ``vertices`` and undirected ``edges``.
 
     Stored components are already connected, so only the graph of *labels* joined by
     the new edges needs solving: each new edge is mapped to the current labels of its
     ends (an unseen end stands for itself), components of that small graph give each
-    touched label its new, smaller label, and a join re-labels the affected vertices.
+    touched label its new, smaller label, and a join finds the affected vertices.
     """
-    parts = []
-    if labels is not None:
-        parts.append(labels.select("vid", "label"))
-    if vertices is not None:
-        parts.append(vertices.where(F.col("vid").isNotNull()).select("vid", F.col("vid").alias("label")))
-    if edges is not None:
-        parts.append(CC.edge_vertices(edges).select("vid", F.col("vid").alias("label")))
-        edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    everyone = parts[0]
-    for p in parts[1:]:
-        everyone = everyone.union(p)
-    everyone = everyone.groupBy("vid").agg(F.min("label").alias("label"))
-    if edges is None:
-        return everyone
-    if labels is None:
-        contracted = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    else:
-        src_l = labels.select(F.col("vid").alias("src"), F.col("label").alias("src_label"))
-        dst_l = labels.select(F.col("vid").alias("dst"), F.col("label").alias("dst_label"))
-        contracted = (
-            edges.join(src_l, "src", "left")
-            .join(dst_l, "dst", "left")
-            .select(F.coalesce("src_label", "src").alias("a"), F.coalesce("dst_label", "dst").alias("b"))
-        )
-    remap = CC.connected_components(contracted, src="a", dst="b").where(F.col("vid") != F.col("label"))
-    remap = materialize(remap.select(F.col("vid").alias("old"), F.col("label").alias("new")), "relabelled").df
-    return everyone.join(remap, everyone.label == remap.old, "left").select(
-        "vid", F.coalesce("new", "label").alias("label")
-    )
+    spark = labels.sparkSession
+    edges = spark.createDataFrame([], "src long, dst long") if edges is None else edges.select("src", "dst")
+    seen = CC.edge_vertices(edges, vertices).join(labels, "vid", "left")
+    seen = materialize(seen.select("vid", F.coalesce("label", "vid").alias("label"), F.isnull("label").alias("fresh")), "touched-labels").df
+    ends = [seen.select(F.col("vid").alias(end), F.col("label").alias(name)) for end, name in (("src", "a"), ("dst", "b"))]
+    contracted = edges.join(ends[0], "src").join(ends[1], "dst").select("a", "b")
+    remap = CC.connected_components(contracted, src="a", dst="b").where("vid <> label")
+    remap = materialize(remap.select(F.col("vid").alias("label"), F.col("label").alias("lower")), "lowered-labels").df
+    moved = labels.join(remap, "label").select("vid", F.col("lower").alias("label"))
+    fresh = seen.where("fresh").join(remap, "label", "left").select("vid", F.coalesce("lower", "label").alias("label"))
+    return moved.union(fresh)
 
 
 def arrival_days(edges: DataFrame, order: str = "edge_id", ts: str = "created_at") -> DataFrame:
@@ -283,34 +266,32 @@ def incremental_components_job(
 ) -> DataFrame:
     """Bring a stored label table up to date: new vertices first, then one batch per arrival day.
 
-    Each batch merges its edges into the last committed labels and commits the next
-    version.  Beside it, the highest ``edge_id`` merged so far is committed, so a later run
+    Each batch merges its edges into the last committed labels and commits what changed as the next
+    version; all versions stay readable.  Beside it, the highest ``edge_id`` merged so far is committed, so a later run
     merges only the edges that arrived since, and a run that stopped goes on where it
     was.  The new edges are staged by arrival day, so each batch reads only its own.
     """
-    store = VersionedTable(spark, f"{store_path}/labels", keep=2)
+    store = LabelHistory(spark, f"{store_path}/labels")
     merged = VersionedTable(spark, f"{store_path}/merged-edges", keep=2)
 
-    def commit(labels: DataFrame, upto: int | None) -> None:
-        version = (store.last_version() if store.last_version() is not None else -1) + 1
+    last = max(store.versions(), default=None)
+    upto = None if last is None else merged.read(last).first()[0]
+
+    def commit(vertices: DataFrame | None, batch: DataFrame | None, upto: int | None) -> None:
+        version = max(store.versions(), default=-1) + 1
         merged.commit(spark.createDataFrame([(upto,)], "edge_id long"), version)
-        store.commit(labels, version)  # a version counts once its labels are committed
+        store.commit(changed_labels(store.read(), vertices, batch), version)  # a version counts once its labels are committed
 
-    last = store.last_version()
-    upto = None if last is None else merged.read(last).first()[0]
-    if last is None:
-        commit(merge_into_labels(None, vertices, None), None)
-    else:
-        unseen = vertices.where("vid IS NOT NULL").join(store.read(last), "vid", "left_anti")
-        if not unseen.isEmpty():
-            commit(merge_into_labels(store.read(last), unseen, None), upto)
+    unseen = vertices.where("vid IS NOT NULL").join(store.read(), "vid", "left_anti")
+    if last is None or not unseen.isEmpty():
+        commit(unseen, None, upto)
     fresh = edges if upto is None else edges.where(F.col("edge_id") > upto)
     staged_path = f"{store_path}/staged-edges/{uuid.uuid4().hex}"
     arrival_days(fresh).select("edge_id", "src", "dst", "batch_day").write.partitionBy("batch_day").parquet(staged_path)
     staged = spark.read.schema("edge_id long, src long, dst long, batch_day date").parquet(staged_path)
     for day, highest in staged.groupBy("batch_day").agg(F.max("edge_id")).orderBy("batch_day").collect():
         batch = staged.where(F.col("batch_day") == F.lit(day)).select("src", "dst")
-        commit(merge_into_labels(store.read(), None, batch), highest)
+        commit(None, batch, highest)
     return store.read()
 
 
@@ -332,19 +313,24 @@ def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.join(new.select("vid", F.col("label").alias("new_label")), "vid").where("old_label <> new_label")
 
 
-def component_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vertices whose component was joined to another by the edges that arrived on the latest day.
+def component_churn(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, old: int | None = None, new: int | None = None
+) -> DataFrame:
+    """Vertices whose component label changed between two stored versions, by default the last two.
 
-    The edges before that day are loaded as one label version, and the latest day's as the next.
+    ``store_path`` is the store of :func:`incremental_components_job`.  Without it, the tables are loaded here in two
+    versions: the edges up to the latest day, and those that arrived on it.
     """
-    edges = read_table(spark, data_dir, "graph_edges")
-    day = F.floor(F.unix_seconds("created_at") / 86400)
-    latest = edges.agg(F.max(F.struct(day, -F.col("edge_id")))).first()[0]
-    start = 0 if latest is None else -latest[1]  # the first row created on the latest day
-    store = VersionedTable(spark, work_dir(spark, "component-churn"))
-    store.commit(merge_into_labels(None, R.vertex_table(spark, data_dir), edges.where(F.col("edge_id") < start)), 0)
-    store.commit(merge_into_labels(store.read(0), None, edges.where(F.col("edge_id") >= start)), 1)
-    return label_changes(store.read(0), store.read(1))
+    history = LabelHistory(spark, f"{store_path or work_dir(spark, 'component-churn')}/labels")
+    if store_path is None:
+        edges = read_table(spark, data_dir, "graph_edges")
+        day = F.floor(F.unix_seconds("created_at") / 86400)
+        latest = edges.agg(F.max(F.struct(day, -F.col("edge_id")))).first()[0]
+        start = 0 if latest is None else -latest[1]  # the first row created on the latest day
+        history.commit(changed_labels(history.read(), R.vertex_table(spark, data_dir), edges.where(F.col("edge_id") < start)), 0)
+        history.commit(changed_labels(history.read(), None, edges.where(F.col("edge_id") >= start)), 1)
+    versions = history.versions()
+    return label_changes(history.read(versions[-2] if old is None else old), history.read(versions[-1] if new is None else new))
 
 
 COMPONENT_CHURN_SQL = f"""

@@ -9,6 +9,7 @@ from histograph.plans.histogram_jobs import PIXEL_HISTOGRAM_SQL_JOB_SQL
 from histograph.session import work_dir
 from histograph.streaming import components as SC
 from histograph.streaming import histograms as SH
+from histograph.streaming.distinct import pass_on_once
 from histograph.streaming.sources import stream_table
 
 
@@ -27,6 +28,19 @@ def streaming_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.streaming_components(spark, edges, work_dir(spark, "streaming-components"))
 
 
+def streaming_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pixel line of a stream passed on exactly once, though files are delivered again."""
+    lines = stream_table(spark, data_dir, "pixel_lines", files_per_trigger=1)
+    query, distinct = pass_on_once(lines, work_dir(spark, "streaming-lines"))
+    query.awaitTermination()
+    return distinct.read().drop("stored_day")
+
+
+STREAMING_DISTINCT_LINES_SQL = """
+SELECT DISTINCT line_id, file_name, line_no, line, CAST(captured_at AS TIMESTAMP) AS captured_at, CAST(loaded_at AS TIMESTAMP) AS loaded_at
+FROM pixel_lines
+"""
+
 STREAMING_PIXEL_HISTOGRAM_SQL = PIXEL_HISTOGRAM_SQL_JOB_SQL
 
 STREAMING_COMPONENTS_SQL = f"""

@@ -26,7 +26,7 @@ class VersionedTable:
         self.keep = keep
         self._written: list[int] = []
 
-    def _data(self, version: int) -> str:
+    def folder(self, version: int) -> str:
         return f"{self.path}/v{version:09d}"
 
     def committed_versions(self) -> list[int]:
@@ -47,18 +47,18 @@ class VersionedTable:
         version = self.last_version() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(self._data(version))
+        return self.spark.read.parquet(self.folder(version))
 
     def _forget_old(self, version: int) -> None:
         self._written = [*(v for v in self._written if v != version), version]
         while self.keep and len(self._written) > self.keep:
             old = self._written.pop(0)
             delete_folder(self.spark, f"{self.path}/_commits/{old:09d}")  # the marker first
-            delete_folder(self.spark, self._data(old))
+            delete_folder(self.spark, self.folder(old))
 
-    def commit(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as ``version``, then mark it committed; returns the stored copy."""
-        df.write.mode("overwrite").parquet(self._data(version))
+    def commit(self, df: DataFrame, version: int, *split_by: str) -> DataFrame:
+        """Write ``df`` as ``version``, split into folders by columns if given, then mark it committed; returns the stored copy."""
+        df.write.partitionBy(*split_by).mode("overwrite").parquet(self.folder(version))
         self.spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{self.path}/_commits/{version:09d}"
         )

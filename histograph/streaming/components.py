@@ -1,10 +1,10 @@
 """Connected-component labels maintained over a stream of edge rows.
 
 Each micro-batch is merged into a stored label table with
-:func:`histograph.plans.component_jobs.merge_into_labels`: only the graph of labels
+:func:`histograph.plans.component_jobs.changed_labels`: only the graph of labels
 joined by the batch's edges is solved, then the affected vertices are re-labelled.
-The label table is committed as the version named by the batch id, so a batch
-replayed after a restart rewrites the same version, and the stream's checkpoint
+What changed is committed as the version named by the batch id, so a batch
+replayed after a restart finds its version there, and the stream's checkpoint
 keeps the source offsets.
 """
 
@@ -12,22 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from histograph.plans.component_jobs import merge_into_labels
-from histograph.sources.store import VersionedTable
+from histograph.plans.component_jobs import changed_labels
+from histograph.sources.label_history import LabelHistory
 
 
 def maintain_labels(edges: DataFrame, job_dir: str, available_now: bool = True):
     """Start the label-maintaining stream over ``edges (src, dst)``; returns (query, store)."""
     spark = edges.sparkSession
-    store = VersionedTable(spark, f"{job_dir}/labels", keep=2)
+    store = LabelHistory(spark, f"{job_dir}/labels")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        committed = store.committed_versions()
-        if batch_id in committed:
-            return
-        earlier = [v for v in committed if v < batch_id]
-        current = store.read(earlier[-1]) if earlier else None
-        store.commit(merge_into_labels(current, None, batch.select("src", "dst")), batch_id)
+        if batch_id not in store.versions():
+            store.commit(changed_labels(store.read(), None, batch), batch_id)
 
     writer = (
         edges.select("src", "dst")
