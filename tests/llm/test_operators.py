@@ -313,13 +313,25 @@ def test_merkle_roots_and_branches(spark):
     pairs = [("a. b\nc\n\nd", "a. b\nc\n\nd"), ("a. b\nc\n\nd", "a. b\nX\n\nd"), (None, ""), ("a b", "a\nb"), ("a\nb", "a\n\nb"), ("x", "y")]
     rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "doc_id long, a string, b string")
     trees = rows.select("doc_id", merkle.tree(F.col("a")).alias("a"), merkle.tree(F.col("b")).alias("b"))
-    found = trees.select(
-        "doc_id", (merkle.root(F.col("a")) == merkle.root(F.col("b"))).alias("same"),
-        merkle.likeness(F.col("a"), F.col("b")).alias("near"), merkle.edited_paragraphs(F.col("a"), F.col("b")).alias("edited"),
-    )
+    a, b = (merkle.fingerprint(F.col(x)) for x in "ab")
+    found = trees.select("doc_id", (a == b).alias("same"), merkle.likeness(a, b).alias("near"), merkle.edited_paragraphs(F.col("a"), F.col("b")).alias("edited"))
     found = by_id(found)
     assert [found[i].same for i in range(6)] == [True, False, True, False, False, False]
-    assert (found[0].near, found[1].near, found[5].near) == (1.0, 0.75, 0.0) and found[1].edited == [1] and found[0].edited == []
+    assert found[1].near == pytest.approx(2 / 3)  # two of three pieces
+    assert (found[0].near, found[2].near, found[5].near) == (1.0, 1.0, 0.0) and found[1].edited == [1] and found[0].edited == []
+
+
+def test_likeness_tells_an_edited_end_from_another_text(spark):
+    """Texts with and without punctuation, of repeated words, and of signs alone; made up for the test."""
+    rng = random.Random(9)
+    prose = [" ".join(rng.choices([w.strip(".,") for w in VOCABULARY], k=n)) for n in (40, 300, 6000)]
+    texts = [*prose, "same same " * 300, "#*%|" * 200, *(sentence(rng, n) for n in (60, 3000))]
+    other = " ".join(f"{rng.random()}" for _ in range(3000))
+    rows = [(i, t, t[: len(t) - len(t) // 3] + other[: len(t) // 3], other) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, edited string, other string")
+    a, b, c = (merkle.fingerprint(merkle.tree(F.col(x))) for x in ("text", "edited", "other"))
+    for r in df.select("doc_id", merkle.likeness(a, b).alias("edited"), merkle.likeness(a, c).alias("other")).collect():
+        assert r.other < 0.05 and r.edited > (0.45 if r.doc_id not in (3, 4) else 0.1), r
 
 
 def test_operators_return_empty_results_for_empty_tables(spark, docs):
