@@ -1,10 +1,9 @@
-"""Remove passages that occur more than once, by relative Lempel-Ziv factors.
+"""Remove passages that occur more than once, by parsing all texts into content-defined blocks.
 
 Every document is parsed into blocks whose ends depend on their own words only, so equal
-passages are parsed alike wherever they stand.  All blocks of all documents are the
-reference: a block that occurs again is a factor, and factors in a row are one duplicate
-passage.  Where a passage begins or ends inside a block, the windows of this factor
-boundary are compared one by one.
+passages are parsed alike wherever they stand.  A block that occurs again is part of a
+duplicate passage.  Where a passage begins or ends inside a block, the windows of that
+block are compared one by one.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ from histograph.session import materialize, release
 #: Words in a row that must occur again to be removed, and words in a block's anchor.
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 10
+#: The widest window: a block has at most so many windows that a mask of 64 bits can mark them.
+MAX_WINDOW_WORDS = 71
 
 
 def parse_blocks(hashes: np.ndarray, first: np.ndarray, window: int = WINDOW_WORDS) -> dict[str, np.ndarray]:
@@ -101,6 +102,8 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     mask of the windows repeated from there on.  Counts are added up before each shuffle,
     and a passage in many documents is one block with a count, never a list of pairs.
     """
+    if not 0 < window <= MAX_WINDOW_WORDS:
+        raise ValueError(f"a window has 1 to {MAX_WINDOW_WORDS} words, not {window}")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, text_hash long, start int, windows tinyint, anchor long, content long"
     spark = texts.sparkSession

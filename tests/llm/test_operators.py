@@ -222,6 +222,8 @@ def test_repeated_windows_are_cut_exactly(docs, texts):
     short, name = substrings.cut_repeats(docs.select("doc_id", "text"), window=5)
     rows = by_id(short)
     assert [ref.words_of(rows[i][name]) for i in range(len(texts))] == ref.repeated(texts, 5)
+    with pytest.raises(ValueError, match="72"):
+        substrings.cut_repeats(docs, window=72)
 
 
 def labelled(spark, n=160):
