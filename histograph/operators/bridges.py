@@ -21,8 +21,9 @@ PARTS = 1 << 10
 
 
 def next_neighbours(steps: DataFrame) -> DataFrame:
-    """For each step from ``v`` to ``u`` the neighbour of ``v`` after ``u``, and whether ``u`` is the last; the first follows the last.
+    """For each step from ``v`` to ``u`` the neighbour of ``v`` after ``u``, and whether ``u`` is the first or the last.
 
+    The first neighbour follows the last.
     Neighbours are ordered within parts, and parts by their first and last neighbours.
     """
     dealt = steps.withColumn("part", F.pmod(F.xxhash64("u"), F.lit(PARTS)))
@@ -33,7 +34,8 @@ def next_neighbours(steps: DataFrame) -> DataFrame:
     later = F.lead("first").over(whole)
     parts = parts.select("v", "part", F.coalesce(later, start).alias("then"), later.isNull().alias("last"), start.alias("start"))
     inside = dealt.withColumn("following", following).join(parts, ["v", "part"])
-    return inside.select("v", "u", F.coalesce("following", "then").alias("next"), (F.isnull("following") & F.col("last")).alias("last"), (F.col("u") == F.col("start")).alias("first"))
+    last, first = F.isnull("following") & F.col("last"), F.col("u") == F.col("start")
+    return inside.select("v", "u", F.coalesce("following", "then").alias("next"), last.alias("last"), first.alias("first"))
 
 
 def fragile_links(edges: DataFrame, src: str = "src", dst: str = "dst", block: int = BLOCK) -> DataFrame:
@@ -49,28 +51,34 @@ def fragile_links(edges: DataFrame, src: str = "src", dst: str = "dst", block: i
     closing = links.join(forest, ["src", "dst"], "left_anti").select(F.explode(F.array("src", "dst")).alias("v"), *marks)
     marked = closing.groupBy("v").agg(F.bit_xor("x1").alias("x1"), F.bit_xor("x2").alias("x2"))
 
-    # A vertex is counted where the walk leaves it for its first neighbour.  The walk ends as it comes back to a tree's smallest vertex.
-    ways = F.explode(F.array(F.struct(F.col("src").alias("v"), F.col("dst").alias("u")), F.struct(F.col("dst").alias("v"), F.col("src").alias("u"))))
-    around = materialize(next_neighbours(forest.select(ways.alias("way")).select("way.*")), "neighbours").df
+    # A vertex is counted where the walk leaves it for its first neighbour.
+    # The walk ends when it comes back to a tree's smallest vertex from that one's last neighbour.
+    there = forest.select(F.col("src").alias("v"), F.col("dst").alias("u"))
+    back = forest.select(F.col("dst").alias("v"), F.col("src").alias("u"))
+    around = materialize(next_neighbours(there.union(back)), "neighbours").df
     around = around.join(forest.select(F.col("lost_label").alias("v"), F.lit(False).alias("top")), "v", "left").join(marked, "v", "left")
-    around = around.select("v", "u", "next", F.isnull("top").alias("top"), "last", *(F.when(F.col("first"), F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c) for c in ("x1", "x2")), F.col("first").cast("long").alias("n"))
+    own = [F.when(F.col("first"), F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c) for c in ("x1", "x2")]
+    around = around.select("v", "u", "next", F.isnull("top").alias("top"), "last", *own, F.col("first").cast("long").alias("n"))
     around = materialize(around, "walk").df
     # the step after u -> v leaves v for the neighbour after u
-    after = around.select(F.col("u").alias("to_v"), F.col("v").alias("to_u"), F.col("next").alias("after_u"), (F.col("top") & F.col("last")).alias("ends"))
+    ends = F.col("top") & F.col("last")
+    after = around.select(F.col("u").alias("to_v"), F.col("v").alias("to_u"), F.col("next").alias("after_u"), ends.alias("ends"))
     walk = around.join(after, (F.col("v") == F.col("to_v")) & (F.col("u") == F.col("to_u"))).select(
         "v", "u", F.when(~F.col("ends"), F.col("u")).alias("next_v"), F.when(~F.col("ends"), F.col("after_u")).alias("next_u"),
-        F.when(F.col("ends"), F.col("u")).alias("tree"), "n", "x1", "x2", F.lit(0).cast("long").alias("n_after"), F.lit(0).cast("long").alias("x1_after"), F.lit(0).cast("long").alias("x2_after"),
+        F.when(F.col("ends"), F.col("u")).alias("tree"), "n", "x1", "x2", *(F.lit(0).cast("long").alias(f"{x}_after") for x in ("n", "x1", "x2")),
     )
     stored = materialize(walk, "walk", {"open": F.count("next_v")})
     while stored.metrics["open"]:
         # *_after sums the steps behind this one up to next; a step's own values come on top for those before it
         ahead = stored.df.select(
-            F.col("v").alias("next_v"), F.col("u").alias("next_u"), F.col("next_v").alias("far_v"), F.col("next_u").alias("far_u"), F.col("tree").alias("far_tree"),
+            F.col("v").alias("next_v"), F.col("u").alias("next_u"),
+            F.col("next_v").alias("far_v"), F.col("next_u").alias("far_u"), F.col("tree").alias("far_tree"),
             (F.col("n") + F.col("n_after")).alias("more"), *(F.col(x).bitwiseXOR(F.col(f"{x}_after")).alias(f"{x}_more") for x in ("x1", "x2")),
         )
         going = stored.df.where("next_v IS NOT NULL").drop("tree").join(ahead, ["next_v", "next_u"]).select(
             "v", "u", F.col("far_v").alias("next_v"), F.col("far_u").alias("next_u"), F.col("far_tree").alias("tree"), "n", "x1", "x2",
-            (F.col("n_after") + F.col("more")).alias("n_after"), *(F.col(f"{x}_after").bitwiseXOR(F.col(f"{x}_more")).alias(f"{x}_after") for x in ("x1", "x2")),
+            (F.col("n_after") + F.col("more")).alias("n_after"),
+            *(F.col(f"{x}_after").bitwiseXOR(F.col(f"{x}_more")).alias(f"{x}_after") for x in ("x1", "x2")),
         )
         following = materialize(stored.df.where("next_v IS NULL").unionByName(going), "walk", {"open": F.count("next_v")})
         release(spark, stored)

@@ -76,10 +76,11 @@ def component_merges(edges: DataFrame, *order: str | Column, block: int = BLOCK)
         span, half = F.shiftright(number.cast("long"), bit + 1), F.shiftright(number.cast("long"), bit) % 2
         left = left.withColumns({"span": span, "half": half})
         # ids count within their span of edges only
-        first = left.where("half = 0").select(F.struct("span", F.col("a").alias("id")).alias("src"), "a_size", F.struct("span", F.col("b").alias("id")).alias("dst"), "b_size")
+        ids = [F.struct("span", F.col(end).alias("id")).alias(name) for end, name in (("a", "src"), ("b", "dst"))]
+        first = left.where("half = 0").select(*ids, "a_size", "b_size")
         labels = connected_components(first.select("src", "dst"))
-        ends = first.select(F.explode(F.array(F.struct(F.col("src").alias("vid"), F.col("a_size").alias("n")), F.struct(F.col("dst").alias("vid"), F.col("b_size").alias("n")))).alias("end"))
-        labels = labels.join(ends.select("end.*").distinct(), "vid")
+        ends = first.selectExpr("src AS vid", "a_size AS n").union(first.selectExpr("dst", "b_size")).distinct()
+        labels = labels.join(ends, "vid")
         sizes = labels.groupBy("label").agg(F.sum("n").alias("size"))
         labels = materialize(labels.join(sizes, "label").select("vid.span", "vid.id", F.col("label.id").alias("label"), "size"), "contracted")
         second = left.where("half = 1")
@@ -92,5 +93,6 @@ def component_merges(edges: DataFrame, *order: str | Column, block: int = BLOCK)
         release(spark, labels)
         release(spark, current)
         current, left = after, after.df
-    merges = left.groupBy((F.col("position") / block).cast("long")).applyInPandas(_join_groups, "position long, kept_label long, lost_label long, size long")
+    schema = "position long, kept_label long, lost_label long, size long"
+    merges = left.groupBy((F.col("position") / block).cast("long")).applyInPandas(_join_groups, schema)
     return numbered.join(merges, "position").drop("position")

@@ -84,11 +84,6 @@ def materialize(df: DataFrame, name: str = "round", metrics: dict[str, Column] |
     return Stored(spark.read.schema(df.schema).parquet(path), values, path)
 
 
-def cut_lineage(df: DataFrame, name: str = "round") -> DataFrame:
-    """Materialise ``df`` (see :func:`materialize`) and return the stored copy."""
-    return materialize(df, name).df
-
-
 def release(spark: SparkSession, stored: "Stored | None") -> None:
     """Delete a round folder written by :func:`materialize` once a later round supersedes it.
 
