@@ -9,7 +9,9 @@ so the number of rounds grows with the logarithm of the forest's size, not with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from histograph.operators.components import clean_undirected_pairs
@@ -18,6 +20,8 @@ from histograph.session import materialize, release
 
 #: Parts that the neighbours of a vertex are put in order by, so that a hub's are not sorted in one task.
 PARTS = 1 << 10
+#: What a walk around a tree adds up, and what cancels out on it.
+COUNTS, MARKS = ("n", "closing"), ("x1", "x2")
 
 
 def next_neighbours(steps: DataFrame) -> DataFrame:
@@ -38,18 +42,22 @@ def next_neighbours(steps: DataFrame) -> DataFrame:
     return inside.select("v", "u", F.coalesce("following", "then").alias("next"), last.alias("last"), first.alias("first"))
 
 
-def fragile_links(edges: DataFrame, src: str = "src", dst: str = "dst", block: int = BLOCK) -> DataFrame:
-    """Links that are on no cycle: ``a`` and ``b``, the smaller and the larger end, and ``split_size``.
+def _both(combine: Callable[[str], Column], cancel: Callable[[str], Column]) -> list[Column]:
+    """One column for each value of a walk: counts are added up, marks cancel out."""
+    return [*map(combine, COUNTS), *map(cancel, MARKS)]
 
-    ``split_size`` counts the vertices of the smaller part that is left without the link.  Edges are taken as undirected
-    links; repeats, null ends and edges from a vertex to itself don't count.
+
+def forest_links(links: DataFrame, forest: DataFrame) -> DataFrame:
+    """What lies below each link of a spanning forest.
+
+    ``links`` has distinct links as ``src`` and ``dst``, and ``forest`` those of :func:`component_merges`.  Returns ``a`` and ``b``, the smaller
+    and the larger end, ``n`` and ``closing``: the vertices on one side of the link, and how many ends of links outside the forest
+    they have, then ``n_whole`` and ``closing_whole`` for both sides together, and the marks ``x1`` and ``x2``.
     """
-    spark = edges.sparkSession
-    links = materialize(clean_undirected_pairs(edges, src, dst).select(F.col("lo").alias("src"), F.col("hi").alias("dst")), "links").df
-    forest = materialize(component_merges(links, "src", "dst", block=block).select("src", "dst", "lost_label"), "forest").df
-    marks = [F.xxhash64(F.lit(seed), "src", "dst").alias(f"x{seed}") for seed in (1, 2)]
+    spark = links.sparkSession
+    marks = [F.xxhash64(F.lit(seed), "src", "dst").alias(x) for seed, x in enumerate(MARKS, 1)]
     closing = links.join(forest, ["src", "dst"], "left_anti").select(F.explode(F.array("src", "dst")).alias("v"), *marks)
-    marked = closing.groupBy("v").agg(F.bit_xor("x1").alias("x1"), F.bit_xor("x2").alias("x2"))
+    marked = closing.groupBy("v").agg(F.count("*").alias("closing"), *(F.bit_xor(x).alias(x) for x in MARKS))
 
     # A vertex is counted where the walk leaves it for its first neighbour.
     # The walk ends when it comes back to a tree's smallest vertex from that one's last neighbour.
@@ -57,37 +65,67 @@ def fragile_links(edges: DataFrame, src: str = "src", dst: str = "dst", block: i
     back = forest.select(F.col("dst").alias("v"), F.col("src").alias("u"))
     around = materialize(next_neighbours(there.union(back)), "neighbours").df
     around = around.join(forest.select(F.col("lost_label").alias("v"), F.lit(False).alias("top")), "v", "left").join(marked, "v", "left")
-    own = [F.when(F.col("first"), F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c) for c in ("x1", "x2")]
-    around = around.select("v", "u", "next", F.isnull("top").alias("top"), "last", *own, F.col("first").cast("long").alias("n"))
+    own = [F.when(F.col("first"), F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c) for c in ("closing", *MARKS)]
+    around = around.select("v", "u", "next", F.isnull("top").alias("top"), "last", F.col("first").cast("long").alias("n"), *own)
     around = materialize(around, "walk").df
     # the step after u -> v leaves v for the neighbour after u
     ends = F.col("top") & F.col("last")
     after = around.select(F.col("u").alias("to_v"), F.col("v").alias("to_u"), F.col("next").alias("after_u"), ends.alias("ends"))
     walk = around.join(after, (F.col("v") == F.col("to_v")) & (F.col("u") == F.col("to_u"))).select(
         "v", "u", F.when(~F.col("ends"), F.col("u")).alias("next_v"), F.when(~F.col("ends"), F.col("after_u")).alias("next_u"),
-        F.when(F.col("ends"), F.col("u")).alias("tree"), "n", "x1", "x2", *(F.lit(0).cast("long").alias(f"{x}_after") for x in ("n", "x1", "x2")),
+        F.when(F.col("ends"), F.col("u")).alias("tree"), *COUNTS, *MARKS,
+        *(F.lit(0).cast("long").alias(f"{x}_after") for x in COUNTS + MARKS),
     )
     stored = materialize(walk, "walk", {"open": F.count("next_v")})
     while stored.metrics["open"]:
         # *_after sums the steps behind this one up to next; a step's own values come on top for those before it
+        more = _both(
+            lambda x: (F.col(x) + F.col(f"{x}_after")).alias(f"{x}_more"), lambda x: F.col(x).bitwiseXOR(F.col(f"{x}_after")).alias(f"{x}_more")
+        )
         ahead = stored.df.select(
             F.col("v").alias("next_v"), F.col("u").alias("next_u"),
-            F.col("next_v").alias("far_v"), F.col("next_u").alias("far_u"), F.col("tree").alias("far_tree"),
-            (F.col("n") + F.col("n_after")).alias("more"), *(F.col(x).bitwiseXOR(F.col(f"{x}_after")).alias(f"{x}_more") for x in ("x1", "x2")),
+            F.col("next_v").alias("far_v"), F.col("next_u").alias("far_u"), F.col("tree").alias("far_tree"), *more,
+        )
+        sums = _both(
+            lambda x: (F.col(f"{x}_after") + F.col(f"{x}_more")).alias(f"{x}_after"),
+            lambda x: F.col(f"{x}_after").bitwiseXOR(F.col(f"{x}_more")).alias(f"{x}_after"),
         )
         going = stored.df.where("next_v IS NOT NULL").drop("tree").join(ahead, ["next_v", "next_u"]).select(
-            "v", "u", F.col("far_v").alias("next_v"), F.col("far_u").alias("next_u"), F.col("far_tree").alias("tree"), "n", "x1", "x2",
-            (F.col("n_after") + F.col("more")).alias("n_after"),
-            *(F.col(f"{x}_after").bitwiseXOR(F.col(f"{x}_more")).alias(f"{x}_after") for x in ("x1", "x2")),
+            "v", "u", F.col("far_v").alias("next_v"), F.col("far_u").alias("next_u"), F.col("far_tree").alias("tree"), *COUNTS, *MARKS, *sums
         )
         following = materialize(stored.df.where("next_v IS NULL").unionByName(going), "walk", {"open": F.count("next_v")})
         release(spark, stored)
         stored = following
 
     # Between the two steps along a link lies all that is below it.
-    sizes = stored.df.groupBy("tree").agg(F.sum("n").alias("size"))
-    ends = stored.df.groupBy("tree", F.least("v", "u").alias("a"), F.greatest("v", "u").alias("b")).agg(
-        (F.max("n_after") - F.min("n_after")).alias("below"), F.bit_xor("x1_after").alias("x1"), F.bit_xor("x2_after").alias("x2")
-    )
-    found = ends.where("x1 = 0 AND x2 = 0").join(sizes, "tree")
-    return found.select("a", "b", F.least("below", F.col("size") - F.col("below")).alias("split_size"))
+    whole = stored.df.groupBy("tree").agg(*(F.sum(x).alias(f"{x}_whole") for x in COUNTS))
+    between = _both(lambda x: (F.max(f"{x}_after") - F.min(f"{x}_after")).alias(x), lambda x: F.bit_xor(f"{x}_after").alias(x))
+    ends = stored.df.groupBy("tree", F.least("v", "u").alias("a"), F.greatest("v", "u").alias("b")).agg(*between)
+    return ends.join(whole, "tree").drop("tree")
+
+
+def links_and_forest(edges: DataFrame, src: str, dst: str, block: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct links of a graph, and those of a spanning forest."""
+    links = materialize(clean_undirected_pairs(edges, src, dst).select(F.col("lo").alias("src"), F.col("hi").alias("dst")), "links").df
+    return links, materialize(component_merges(links, "src", "dst", block=block).select("src", "dst", "lost_label"), "forest").df
+
+
+def fragile_links(edges: DataFrame, src: str = "src", dst: str = "dst", block: int = BLOCK) -> DataFrame:
+    """Links that are on no cycle: ``a`` and ``b``, the smaller and the larger end, and ``split_size``.
+
+    ``split_size`` counts the vertices of the smaller part that is left without the link.  Edges are taken as undirected
+    links; repeats, null ends and edges from a vertex to itself don't count.
+    """
+    found = forest_links(*links_and_forest(edges, src, dst, block)).where("x1 = 0 AND x2 = 0")
+    return found.select("a", "b", F.least("n", F.col("n_whole") - F.col("n")).alias("split_size"))
+
+
+def links_between_cycles(edges: DataFrame, src: str = "src", dst: str = "dst", block: int = BLOCK) -> DataFrame:
+    """Links left after cutting off all vertices with one link, again and again: ``src`` and ``dst``, the smaller and the larger end.
+
+    These are the links on cycles and on the ways from one cycle to another.  A link outside the forest is on a cycle, and one of
+    the forest stays if links outside it end on both of its sides.  So a long tail takes no longer than a short one.
+    """
+    links, forest = links_and_forest(edges, src, dst, block)
+    inside = forest_links(links, forest).where("closing > 0 AND closing < closing_whole")
+    return links.join(forest, ["src", "dst"], "left_anti").union(inside.select("a", "b"))
