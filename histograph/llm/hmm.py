@@ -35,8 +35,8 @@ BLOCK = 1 << 22
 
 #: Stands for the end of a text among the hashes of words.
 _END = np.uint64(0)
-#: Texts are trained on in pieces of so many tokens, and in groups of about so many.
-_PIECE, _GROUP = 1 << 11, 1 << 18
+#: Training holds so many tokens of a text at a time, and about so many of all texts.
+_PIECE, _GROUP = 1 << 13, 1 << 18
 #: Blocks tell expected counts to such a part of one occurrence, which packs them to less than half.
 _PARTS = 1 << 12
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -194,32 +194,69 @@ def log10_likelihood(symbols: np.ndarray, first: np.ndarray, model: Model) -> np
     return back
 
 
-def expected_counts(symbols: np.ndarray, first: np.ndarray, model: Model) -> Model:
-    """Baum-Welch counts of first states, moves and symbols by state, over several sequences."""
-    order, active = _by_time(np.diff(first))
-    begin, base = first[:-1][order], np.concatenate([[0], np.cumsum(active)])
+def _count_piece(
+    symbols: np.ndarray, begin: np.ndarray, lengths: np.ndarray, model: Model, state: np.ndarray | None, ahead: np.ndarray, total: Model
+) -> np.ndarray:
+    """Add the Baum-Welch counts of one piece of each text, the longest first, to ``total``.
+
+    ``state`` is where the pieces before ended, None at the start of texts.  ``ahead`` weighs each piece's last state by what comes
+    after it.  Returns such weights for the pieces before.
+    """
+    active = _by_time(lengths)[1]
+    base = np.concatenate([[0], np.cumsum(active)])
     seen = np.concatenate([symbols[begin[:n] + time] for time, n in enumerate(active)])
     emitted = model.emit[seen]
-    forward, scales = np.empty(emitted.shape), np.empty(len(seen))
-    state = np.tile(model.start, (len(order), 1))
+    forward, scales, entry = np.empty(emitted.shape), np.empty(len(seen)), state
     for time, n in enumerate(active):
         at = slice(base[time], base[time + 1])
-        state = (state[:n] if not time else state[:n] @ model.move) * emitted[at]
+        state = (model.start if state is None else state[:n] @ model.move) * emitted[at]
         scales[at] = scale = state.sum(axis=1)
         state /= scale[:, None]
         forward[at] = state
     emitted /= scales[:, None]
-    backward = np.ones(emitted.shape)
+    backward = np.empty(emitted.shape)
+    backward[base[lengths - 1] + np.arange(len(lengths))] = ahead
     moves = np.zeros(model.move.shape)
     for time in range(len(active) - 1, 0, -1):
         n, at = active[time], slice(base[time], base[time + 1])
-        ahead = emitted[at] * backward[at]
+        coming = emitted[at] * backward[at]
         before = slice(base[time - 1], base[time - 1] + n)
-        moves += forward[before].T @ ahead
-        backward[before] = ahead @ model.move.T
+        moves += forward[before].T @ coming
+        backward[before] = coming @ model.move.T
+    coming = emitted[: len(begin)] * backward[: len(begin)]
     backward *= forward
-    emit = np.stack([np.bincount(seen, backward[:, s], len(model.emit)) for s in range(len(model.start))], axis=1)
-    return Model(backward[: len(order)].sum(axis=0), moves * model.move, emit)
+    if entry is None:
+        total.start[:] += backward[: len(begin)].sum(axis=0)
+    else:
+        moves += entry.T @ coming
+    total.move[:] += moves * model.move
+    for s in range(len(model.start)):
+        total.emit[:, s] += np.bincount(seen, backward[:, s], len(model.emit))
+    return coming @ model.move.T
+
+
+def expected_counts(symbols: np.ndarray, first: np.ndarray, model: Model, piece: int = _PIECE) -> Model:
+    """Baum-Welch counts of first states, moves and symbols by state, over several whole texts.
+
+    Long texts are counted piece by piece from their end, each piece from the state that the one before it
+    ends in.  So the counts are those of whole texts, but memory holds one piece of each.
+    """
+    order = np.argsort(first[:-1] - first[1:], kind="stable")
+    begin, lengths = first[:-1][order], np.diff(first)[order]
+    states: list[np.ndarray | None] = [None]
+    for start in range(piece, lengths.max(initial=0), piece):
+        n, state = int((lengths > start).sum()), states[-1]
+        for time in range(start - piece, start):
+            state = (model.start if state is None else state[:n] @ model.move) * model.emit[symbols[begin[:n] + time]]
+            state /= state.sum(axis=1)[:, None]
+        states.append(state)
+    total, after = Model(*map(np.zeros_like, model)), np.ones((0, len(model.start)))
+    for i in reversed(range(len(states))):
+        left = lengths[lengths > i * piece] - i * piece
+        ahead = np.ones((len(left), len(model.start)))
+        ahead[: len(after)] = after
+        after = _count_piece(symbols, begin[: len(left)] + i * piece, np.minimum(left, piece), model, states[i], ahead, total)
+    return total
 
 
 def _texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -231,15 +268,15 @@ def _texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _expect(table: pa.Table, states: States, shards: int) -> pa.Table:
     """A block's expected counts by word and state, and its totals: tokens by state, moves, and starts."""
     symbols, first = _texts(table)
-    pieces = [symbols[i : min(i + _PIECE, b)] for a, b in zip(first[:-1].tolist(), first[1:].tolist()) for i in range(a, b, _PIECE)]
-    pieces.sort(key=len)  # pieces of like length take the fewest steps together
-    symbols, first = np.concatenate([symbols[:0], *pieces]), np.cumsum([0, *map(len, pieces)])
+    texts = sorted(np.split(symbols, first[1:])[:-1], key=len)  # texts of like length take the fewest steps together
+    symbols, first = np.concatenate([symbols[:0], *texts]), np.cumsum([0, *map(len, texts)])
+    held = np.cumsum([0, *(min(len(x), _PIECE) for x in texts)])  # what is in memory at a time
     words = _joined(table["words"].drop_null(), "<i8")
     emit = _emissions(table, words, states)
     total = Model(*(np.zeros(x.shape) for x in (states.start, states.move, emit)))
     place, at = np.zeros(len(emit), np.int64), 0
     while at < len(first) - 1:
-        end = max(at + 1, int(np.searchsorted(first, first[at] + _GROUP, "right")) - 1)
+        end = max(at + 1, int(np.searchsorted(held, held[at] + _GROUP, "right")) - 1)
         group = symbols[first[at] : first[end]]
         used = np.flatnonzero(np.bincount(group))  # few of the block's words, so that tables stay small
         place[used] = np.arange(len(used))

@@ -282,6 +282,18 @@ def test_forward_recursion_and_counts_match_all_paths():
     assert np.allclose(hmm.log10_likelihood(symbols, first, model), np.log10(totals))
     counts = hmm.expected_counts(symbols, first, model)
     assert np.allclose(counts.move, moves) and np.isclose(counts.emit.sum(), len(symbols)) and np.isclose(counts.start.sum(), 3)
+    for piece in (1, 2, 3):
+        assert all(map(np.allclose, hmm.expected_counts(symbols, first, model, piece), counts))
+
+
+def test_long_texts_count_as_a_whole():
+    rng = np.random.default_rng(1)
+    model = hmm.Model(np.array([0.2, 0.8]), np.array([[0.99, 0.01], [0.02, 0.98]]), rng.random((50, 2)))
+    first = np.cumsum([0, 700, 1, 64, 65, 300, 128])
+    symbols = rng.integers(0, 50, first[-1])
+    whole = hmm.expected_counts(symbols, first, model, 1000)
+    assert np.isclose(whole.start.sum(), 6) and np.isclose(whole.move.sum(), len(symbols) - 6)
+    assert all(map(np.allclose, hmm.expected_counts(symbols, first, model, 64), whole))
 
 
 def test_language_model_base_counts_and_held_out_gain(spark, docs, texts):
@@ -298,6 +310,12 @@ def test_language_model_base_counts_and_held_out_gain(spark, docs, texts):
     assert score > 0.9 * base
 
 
+def test_language_model_without_training_texts(spark):
+    rows = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.score) for r in hmm.score_texts(rows, F.lit(True), rounds=1).collect())
+    assert found == [(1, 3, 0, 0, pytest.approx(0)), (2, 1, 0, 0, pytest.approx(0))]
+
+
 def test_language_model_learns_states_of_rare_words(spark):
     """Words beyond the most frequent ones, alike in number, tell by state which words follow."""
     rng = random.Random(2)
