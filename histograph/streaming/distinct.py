@@ -1,9 +1,9 @@
 """Rows of a stream passed on exactly once, however late a copy arrives.
 
-What was passed on is the memory: a batch is compared with the rows stored for the same days, and whatever is new is
+What was passed on is the memory: a batch is compared with the keys stored for the same span of time, and whatever is new is
 committed under the batch's number.  So the stream itself keeps no state, a batch that is
-replayed after a stop finds its rows stored, and no copy is too late.  Copies have equal times, so only
-the days that occur in a batch are read.
+replayed after a stop finds its rows stored, and no copy is too late.  Copies have equal times, and rows are stored in
+the order of time, so only the files and row groups of that span are read.
 """
 
 from __future__ import annotations
@@ -15,33 +15,30 @@ from histograph.sources.store import VersionedTable
 
 
 class DistinctRows:
-    """The distinct rows of a stream, told apart by ``key`` and stored by the day of ``ts``."""
+    """The distinct rows of a stream, told apart by ``key`` and stored by ``ts``."""
 
     def __init__(self, schema, path: str, spark, key: str = "line_id", ts: str = "captured_at"):
         self.schema, self.key, self.ts, self.spark = schema, key, ts, spark
         self.table = VersionedTable(spark, path)
 
     def read(self, versions: list[int] | None = None) -> DataFrame:
-        """All rows passed on so far, with the column ``stored_day`` last."""
+        """All rows passed on so far."""
         versions = self.table.committed_versions() if versions is None else versions
-        columns = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in self.schema)}, stored_day date"
         if not versions:
-            return self.spark.createDataFrame([], columns)
-        parts = [self.spark.read.schema(columns).option("basePath", self.table.folder(v)).parquet(self.table.folder(v)) for v in versions]
-        stored = parts[0]
-        for part in parts[1:]:
-            stored = stored.union(part)
-        return stored
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self.table.folder, versions))
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         committed = self.table.committed_versions()
         if batch_id in committed:
             return
-        rows = batch.dropDuplicates([self.key]).withColumn("stored_day", F.to_date(self.ts))
-        # one value for each calendar day in the batch
-        days = [r[0] for r in rows.select("stored_day").distinct().collect()]
-        known = self.read(committed).where(F.col("stored_day").isin(days)).select(self.key)
-        self.table.commit(rows.join(known, self.key, "left_anti").select(*self.schema.names, "stored_day"), batch_id, "stored_day")
+        rows = batch.dropDuplicates([self.key])
+        if committed:
+            first, last, undated = batch.agg(F.min(self.ts), F.max(self.ts), F.count(F.when(F.isnull(self.ts), 1))).first()
+            same_time = F.col(self.ts).between(F.lit(first), F.lit(last))
+            known = self.read(committed).where(same_time | F.isnull(self.ts) if undated else same_time)
+            rows = rows.join(known.select(self.key), self.key, "left_anti").select(*self.schema.names)
+        self.table.commit(rows.repartitionByRange(self.ts, self.key).sortWithinPartitions(self.ts), batch_id)
 
 
 def pass_on_once(rows: DataFrame, job_dir: str, key: str = "line_id", ts: str = "captured_at", available_now: bool = True):
