@@ -14,26 +14,26 @@ from histograph.streaming.sources import stream_table
 
 
 def streaming_pixel_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = stream_table(spark, data_dir, "pixel_lines", files_per_trigger=1)
+    lines = stream_table(spark, data_dir, "pixel_lines")
     return SH.streaming_pixel_histogram(spark, lines, work_dir(spark, "streaming-histogram"))
 
 
 def streaming_hourly_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    pixels = stream_table(spark, data_dir, "pixel_rows", files_per_trigger=1)
+    pixels = stream_table(spark, data_dir, "pixel_rows")
     return SH.streaming_hourly_histogram(spark, pixels, work_dir(spark, "streaming-hourly"))
 
 
 def streaming_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges = stream_table(spark, data_dir, "graph_edges", files_per_trigger=1)
+    edges = stream_table(spark, data_dir, "graph_edges")
     return SC.streaming_components(spark, edges, work_dir(spark, "streaming-components"))
 
 
 def streaming_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pixel line of a stream passed on exactly once, though files are delivered again."""
-    lines = stream_table(spark, data_dir, "pixel_lines", files_per_trigger=1)
+    lines = stream_table(spark, data_dir, "pixel_lines")
     query, distinct = pass_on_once(lines, work_dir(spark, "streaming-lines"))
     query.awaitTermination()
-    return distinct.read().drop("stored_day")
+    return distinct.read()
 
 
 STREAMING_DISTINCT_LINES_SQL = """
