@@ -5,9 +5,9 @@
 * :func:`directed_min_labels` - fixed supersteps where every vertex starts with its
   own id (a vertex-centric run over an edge list).
 * :func:`connected_components` - converged components of an undirected graph by
-  alternating large-star and small-star contraction (Kiveris et al., "Connected
-  Components in MapReduce and Beyond", SoCC 2014), which needs O(log^2 n) rounds
-  whatever the diameter, instead of one round per hop.
+  randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
+  analysis", ICDE 2020): each round leaves a fraction of the vertices, whatever the diameter,
+  instead of taking one round per hop.
 * :func:`hop_distances` - breadth-first distances from one or many seeds.
 
 Every loop checkpoints its state once per round and works on edge rows with
@@ -20,12 +20,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from histograph.operators.pregel import NotConvergedError, min_label_send, min_label_update, pregel
 from histograph.session import materialize, release
 
+#: Pairs of vertices that one task joins in memory.
+BLOCK = 1 << 18
+
 
 def clean_undirected_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct unordered pairs as ``(hi, lo)`` with ``hi > lo``; NULL endpoints and self-loops dropped."""
@@ -58,36 +62,31 @@ def component_sizes(labels: DataFrame) -> DataFrame:
     return labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
-    """Every pair ``{u, v}`` with ``v > u`` becomes ``(v, m(u))``, where ``m(u)`` is the
-    smallest of ``u`` and its neighbours.
+def _contraction(pairs: DataFrame, seed: int) -> DataFrame:
+    """``vid`` and ``into``: each vertex, and the one of itself and its neighbours that comes first in a random order."""
+    both = pairs.select(F.col("hi").alias("vid"), F.col("lo").alias("near")).union(pairs.select("lo", "hi"))
+    place = F.xxhash64(F.lit(seed), "near")
+    first = both.groupBy("vid").agg(F.min_by("near", place).alias("near"), F.min(place).alias("place"))
+    return first.select("vid", F.when(F.col("place") < F.xxhash64(F.lit(seed), "vid"), F.col("near")).otherwise(F.col("vid")).alias("into"))
 
-    Smaller neighbours of ``u`` are the ``lo`` side of pairs with ``hi = u``, so
-    ``m(u)`` is one partially aggregated ``min`` per ``hi``.  ``changed`` marks pairs
-    that were re-pointed.  The output is not deduplicated: it has exactly one row per
-    input pair, and the small star's final aggregate removes repeats, which saves a
-    shuffle per round.
-    """
-    smallest = pairs.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
-    smallest = materialize(smallest, "smallest-neighbours").df
-    linked = pairs.join(smallest, pairs.lo == smallest.u, "left")
-    return linked.select("hi", F.coalesce("m", "lo").alias("lo"), F.col("m").isNotNull().alias("changed"))
 
+def _joined(pairs: pd.DataFrame) -> pd.DataFrame:
+    """``vid`` and ``label`` for a few pairs, joined one by one; the label is the smallest id."""
+    parent: dict = {}
 
-def _small_star(pairs: DataFrame) -> DataFrame:
-    """Each vertex links itself and its smaller neighbours to the smallest of them.
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
 
-    A pair ``(hi, lo)`` with ``lo`` above ``hi``'s minimum ``m`` moves to ``(lo, m)``
-    (a change); the pair ``(hi, m)`` stays, keeping its flag from the large star.
-    """
-    smallest = materialize(pairs.groupBy("hi").agg(F.min("lo").alias("m")), "smallest-neighbours").df
-    linked = pairs.join(smallest, "hi")
-    moved = linked.where(F.col("lo") != F.col("m")).select(
-        F.col("lo").alias("hi"), F.col("m").alias("lo"), F.lit(True).alias("changed")
-    )
-    kept = linked.where(F.col("lo") == F.col("m")).select("hi", "lo", "changed")
-    # repeats of a pair (from the large star) collapse here, flags or-ed together
-    return moved.union(kept).groupBy("hi", "lo").agg(F.bool_or("changed").alias("changed"))
+    # ids of several fields come as dictionaries, which have no order
+    keys = [[tuple(x.values()) if isinstance(x, dict) else x for x in pairs[end].tolist()] for end in ("hi", "lo")]
+    for a, b in zip(*keys):
+        a, b = root(a), root(b)
+        parent[max(a, b)] = min(a, b)
+    ids = {key: x for end, own in zip(("hi", "lo"), keys) for key, x in zip(own, pairs[end].tolist())}
+    return pd.DataFrame({"vid": list(ids.values()), "label": [ids[root(key)] for key in ids]})
 
 
 def connected_components(
@@ -96,40 +95,45 @@ def connected_components(
     src: str = "src",
     dst: str = "dst",
     max_iter: int = 100,
+    block: int = BLOCK,
 ) -> DataFrame:
     """``(vid, label)``: each vertex labelled with the smallest id of its component.
 
     ``edges`` are undirected (either direction, repeats and self-loops allowed);
-    ``vertices`` (a ``vid`` column) adds isolated vertices.  Each round applies a
-    large star and a small star and is written once; the number of changed pairs is
-    observed during that write.  A round that changes nothing leaves a forest of
-    stars around each component's smallest id, which is the fixed point.  An edge with a
+    ``vertices`` (a ``vid`` column) adds isolated vertices.  Each round merges every vertex into
+    one of its neighbours or itself, and keeps the distinct pairs between what is left.  Once a round leaves
+    no more than ``block`` pairs, the last one joins them one by one.  An edge with a
     NULL end, or from a vertex to itself, links nothing but still names its vertex.  Raises
     :class:`NotConvergedError` instead of returning partial labels when
-    ``max_iter`` rounds do not reach it.
+    ``max_iter`` rounds do not join everything.
     """
     spark = edges.sparkSession
-    pairs = clean_undirected_pairs(edges, src, dst)
-    stored = None
-    for _ in range(max_iter):
-        previous = stored
-        # the small star reads the large star's output twice; keep it for this round only
-        large = _large_star(pairs).persist()
-        stored = materialize(
-            _small_star(large),
-            "components",
-            {"changed": F.count(F.when(F.col("changed"), 1))},
-        )
-        large.unpersist()
-        release(spark, previous)
-        pairs = stored.df.select("hi", "lo")
-        if stored.metrics["changed"] == 0:
-            break
-    else:
+    count = {"pairs": F.count(F.lit(1))}
+    stored, merged = materialize(clean_undirected_pairs(edges, src, dst), "links", count), []
+    while len(merged) < max_iter and stored.metrics["pairs"] > (block if merged else 0):
+        into = materialize(_contraction(stored.df, len(merged)), "merged-vertices")
+        pairs = stored.df
+        for end in ("hi", "lo"):
+            pairs = pairs.join(into.df.select(F.col("vid").alias(end), F.col("into").alias(f"{end}_into")), end)
+        following = materialize(clean_undirected_pairs(pairs, "hi_into", "lo_into"), "links", count)
+        release(spark, stored)
+        stored, merged = following, [*merged, into]
+    if stored.metrics["pairs"] and len(merged) == max_iter:
         raise NotConvergedError(f"connected components did not converge within {max_iter} rounds")
-    candidates = pairs.select(F.col("hi").alias("vid"), F.col("lo").alias("label")).union(
-        pairs.select(F.col("lo").alias("vid"), F.col("lo").alias("label"))
-    )
+    kind = stored.df.schema["hi"].dataType.simpleString()
+    labels = materialize(stored.df.withColumn("all", F.lit(0)).groupBy("all").applyInPandas(_joined, f"vid {kind}, label {kind}"), "labels")
+    release(spark, stored)
+    for into in reversed(merged):
+        later = labels.df.select(F.col("vid").alias("into"), "label")
+        following = materialize(into.df.join(later, "into", "left").select("vid", F.coalesce("label", "into").alias("label")), "labels")
+        release(spark, labels)
+        release(spark, into)
+        labels = following
+    if merged:
+        smallest = materialize(labels.df.groupBy("label").agg(F.min("vid").alias("smallest")), "smallest").df
+        candidates = labels.df.join(smallest, "label").select("vid", F.col("smallest").alias("label"))
+    else:
+        candidates = labels.df
     linking = F.coalesce(F.col(src) != F.col(dst), F.lit(False))
     alone = edges.where(~linking).select(F.explode(F.array(F.col(src), F.col(dst))).alias("vid"))
     candidates = candidates.union(alone.select("vid", F.col("vid").alias("label")))
