@@ -180,7 +180,7 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, out_dir: str) -> DataFrame
     lineage; the result reads every written level back.
     """
     spark = edges.sparkSession
-    adj = symmetric_edges(edges).persist()
+    adj = materialize(symmetric_edges(edges), "links").df
     schema = "vid bigint, root bigint, hops bigint"
 
     def expand(frontier: DataFrame, previous: DataFrame, hops: int) -> DataFrame:
@@ -214,5 +214,40 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, out_dir: str) -> DataFrame
         previous = stored.where(F.col("hops") == hops + 1)
         frontier = stored.where(F.col("hops") == hops + 2)
         hops += 2
-    adj.unpersist()
     return spark.read.schema(schema).parquet(f"{out_dir}/level-*")
+
+
+def _farthest(links: pd.DataFrame) -> pd.DataFrame:
+    """``label`` and ``rounds`` of whole components, searched together from their smallest ids."""
+    near: dict[int, list[int]] = {}
+    for a, b in zip(links["src"].tolist(), links["dst"].tolist()):
+        near.setdefault(a, []).append(b)
+    level = {label: label for label in links["label"].unique().tolist()}
+    seen, rounds, hops = set(level), dict.fromkeys(level, 0), 0
+    while level:
+        hops += 1
+        level = {b: label for a, label in level.items() for b in near[a] if b not in seen}
+        seen.update(level)
+        rounds.update(dict.fromkeys(level.values(), hops))
+    return pd.DataFrame({"label": list(rounds), "rounds": list(rounds.values())})
+
+
+def component_depths(edges: DataFrame, labels: DataFrame, out_dir: str, block: int = BLOCK) -> DataFrame:
+    """For each component ``label``, ``size`` and ``rounds``: the fewest edges from its smallest id to the farthest member.
+
+    ``labels`` are those of :func:`connected_components`.  Components of up to ``block`` links are searched whole, many in one
+    task, so that a long chain takes no jobs of its own; larger ones are searched together by :func:`hop_distances`.
+    """
+    labels = materialize(labels, "labels").df
+    links = symmetric_edges(edges).join(labels.select(F.col("vid").alias("src"), "label"), "src")
+    stored = materialize(links.select("label", "src", "dst"), "links", {"n": F.count(F.lit(1))})
+    large = stored.df.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 2 * block).select("label")
+    large = materialize(large, "large-components", {"n": F.count(F.lit(1))})
+    groups = F.pmod(F.xxhash64("label"), F.lit(1 + stored.metrics["n"] // block))
+    small = stored.df.join(F.broadcast(large.df), "label", "left_anti")
+    rounds = small.withColumn("group", groups).groupBy("group").applyInPandas(_farthest, "label long, rounds long")
+    if large.metrics["n"]:
+        seeds = large.df.select(F.col("label").alias("vid"), F.col("label").alias("root"))
+        hops = hop_distances(stored.df.join(F.broadcast(large.df), "label", "left_semi"), seeds, out_dir)
+        rounds = rounds.union(hops.groupBy("root").agg(F.max("hops")))
+    return component_sizes(labels).join(rounds, "label", "left").select("label", "size", F.coalesce("rounds", F.lit(0)).cast("long").alias("rounds"))

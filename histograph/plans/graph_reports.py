@@ -327,11 +327,7 @@ def rounds_to_converge(spark: SparkSession, data_dir: str) -> DataFrame:
     adj = stored_adjacency(spark, data_dir)
     edges = A.adjacency_to_edges(adj)
     labels = CC.connected_components(edges, A.adjacency_vertices(adj))
-    roots = labels.where(F.col("vid") == F.col("label")).select("vid", F.col("vid").alias("root"))
-    hops = CC.hop_distances(edges, roots, work_dir(spark, "rounds-to-converge"))
-    return hops.groupBy(F.col("root").alias("label")).agg(
-        F.count(F.lit(1)).alias("size"), F.max("hops").cast("bigint").alias("rounds")
-    )
+    return CC.component_depths(edges, labels, work_dir(spark, "rounds-to-converge"))
 
 
 def pregel_min_label(spark: SparkSession, data_dir: str, max_iter: int = 10) -> DataFrame:

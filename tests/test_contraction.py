@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from histograph.operators.components import connected_components
+from histograph.operators.components import component_depths, connected_components
 
 
 def plain_components(links):
@@ -38,3 +38,11 @@ def test_rounds_leave_the_same_components(spark, name):
     ids = [F.struct(F.lit(1).alias("part"), F.col(end).alias("id")).alias(end) for end in ("src", "dst")]
     parts = connected_components(edges.select(*ids))
     assert {r.vid.id: r.label.id for r in parts.collect()} == found
+
+
+def test_depths_of_small_and_large_components(spark, tmp_path):
+    links = [(i, i + 1) for i in range(12)] + [(20, 22), (22, 21), (21, 20), (30, 30)]
+    edges = spark.createDataFrame(links, "src long, dst long")
+    for block in (5, 1000):
+        found = component_depths(edges, connected_components(edges), str(tmp_path / str(block)), block)
+        assert sorted(map(tuple, found.collect())) == [(0, 13, 12), (20, 3, 1), (30, 1, 0)]
