@@ -8,7 +8,7 @@ The library is a set of plain ``DataFrame -> DataFrame`` functions:
   loaders and writers (text, CSV, catalog tables, round snapshots).
 * ``histograph.operators``  - histogram operators (unpivot, count, merge, sketches)
   and graph operators (messages, joins, label propagation, Pregel, converged
-  connected components by star contraction, breadth-first hop distances).
+  connected components by contraction, breadth-first hop distances).
 * ``histograph.plans``      - end-to-end jobs and reports that read whole tables.
 * ``histograph.streaming``  - Structured Streaming versions of the histogram and
   component jobs.

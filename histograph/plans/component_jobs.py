@@ -7,7 +7,7 @@
   written as ``(label,size)``.
 * :func:`edge_superstep_components_job` - vertex-centric supersteps over the edge
   list, written as ``label   size``.
-* :func:`converged_components_job` - true components (star contraction), written
+* :func:`converged_components_job` - true components (contraction), written
   as ``label<TAB>size``; fails rather than return unconverged labels.
 * :func:`edge_components_job` - labels and sizes of an edge-table graph stored as
   Parquet tables.
