@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -70,23 +72,36 @@ def _contraction(pairs: DataFrame, seed: int) -> DataFrame:
     return first.select("vid", F.when(F.col("place") < F.xxhash64(F.lit(seed), "vid"), F.col("near")).otherwise(F.col("vid")).alias("into"))
 
 
-def _joined(pairs: pd.DataFrame) -> pd.DataFrame:
+def _numbered(*columns: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The ids of several columns as numbers from 0 in the order of the ids, and a place of each number among all rows."""
+    ids = pa.chunked_array([x for column in columns for x in column.chunks], columns[0].type).combine_chunks()
+    fields = ids.flatten() if pa.types.is_struct(ids.type) else [ids]
+    ranks = [pd.factorize(x.to_pandas(), sort=True)[0] for x in fields]
+    order = np.lexsort(ranks[::-1])
+    new = np.zeros(len(order), bool)
+    for rank in ranks:
+        new[1:] |= np.diff(rank[order]) != 0
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(new)
+    new[:1] = True
+    return np.split(numbers, np.cumsum([len(x) for x in columns])[:-1]), order[new]
+
+
+def _joined(pairs: pa.Table) -> pa.Table:
     """``vid`` and ``label`` for a few pairs, joined one by one; the label is the smallest id."""
-    parent: dict = {}
-
-    def root(x):
-        while parent.setdefault(x, x) != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    # ids of several fields come as dictionaries, which have no order
-    keys = [[tuple(x.values()) if isinstance(x, dict) else x for x in pairs[end].tolist()] for end in ("hi", "lo")]
-    for a, b in zip(*keys):
-        a, b = root(a), root(b)
+    (hi, lo), places = _numbered(pairs["hi"], pairs["lo"])
+    parent = list(range(len(places)))
+    for a, b in zip(hi.tolist(), lo.tolist()):
+        while parent[a] != a:
+            parent[a] = a = parent[parent[a]]
+        while parent[b] != b:
+            parent[b] = b = parent[parent[b]]
         parent[max(a, b)] = min(a, b)
-    ids = {key: x for end, own in zip(("hi", "lo"), keys) for key, x in zip(own, pairs[end].tolist())}
-    return pd.DataFrame({"vid": list(ids.values()), "label": [ids[root(key)] for key in ids]})
+    labels = np.array(parent, np.int64)
+    while (labels[labels] != labels).any():
+        labels = labels[labels]
+    ids = pa.chunked_array(pairs["hi"].chunks + pairs["lo"].chunks, pairs["hi"].type)
+    return pa.table({"vid": ids.take(pa.array(places)), "label": ids.take(pa.array(places[labels]))})
 
 
 def connected_components(
@@ -121,7 +136,7 @@ def connected_components(
     if stored.metrics["pairs"] and len(merged) == max_iter:
         raise NotConvergedError(f"connected components did not converge within {max_iter} rounds")
     kind = stored.df.schema["hi"].dataType.simpleString()
-    labels = materialize(stored.df.withColumn("all", F.lit(0)).groupBy("all").applyInPandas(_joined, f"vid {kind}, label {kind}"), "labels")
+    labels = materialize(stored.df.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(_joined, f"vid {kind}, label {kind}"), "labels")
     release(spark, stored)
     for into in reversed(merged):
         later = labels.df.select(F.col("vid").alias("into"), "label")

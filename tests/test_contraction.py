@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from histograph.operators.components import component_depths, connected_components
+from histograph.operators.merges import component_merges
 
 
 def plain_components(links):
@@ -46,3 +47,14 @@ def test_depths_of_small_and_large_components(spark, tmp_path):
     for block in (5, 1000):
         found = component_depths(edges, connected_components(edges), str(tmp_path / str(block)), block)
         assert sorted(map(tuple, found.collect())) == [(0, 13, 12), (20, 3, 1), (30, 1, 0)]
+
+
+def test_many_edges_are_merged_within_a_few_jobs(spark):
+    n = 270_000
+    edges = spark.range(n).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    spark.sparkContext.setJobGroup("many-edges", "many edges")
+    merges = component_merges(edges, "src").agg(F.count("*"), F.max("size"), F.max("kept_label")).first()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-edges"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tuple(merges) == (n, n + 1, 0)
+    assert jobs < 15
