@@ -17,11 +17,13 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histograph.operators import components as CC
+from histograph.operators.merges import component_merges
 from histograph.plans import graph_reports as R
 from histograph.plans.sql_parts import COMPONENTS_RECURSIVE
 from histograph.session import materialize, work_dir
@@ -261,6 +263,40 @@ def arrival_days(edges: DataFrame, order: str = "edge_id", ts: str = "created_at
     return tagged.withColumn("batch_day", F.element_at(day_arr, F.greatest(idx, F.lit(1)))).drop("_day")
 
 
+def changes_by_day(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """``batch_day``, ``vid`` and ``label``: what each day's batch of ``edges`` changes in ``labels``, for all days at once.
+
+    As in :func:`changed_labels`, only the graph of labels is solved.  The merges of its components tell on which day a label is
+    lost, and to which other one.  That one may be lost on a later day, so labels are followed from day to day.
+    """
+    spark = edges.sparkSession
+    ends = edges.select("batch_day", F.explode(F.array("src", "dst")).alias("vid")).where("vid IS NOT NULL")
+    seen = ends.groupBy("vid").agg(F.min("batch_day").alias("batch_day")).join(labels, "vid", "left")
+    seen = seen.select("vid", "batch_day", F.coalesce("label", "vid").alias("label"), F.isnull("label").alias("fresh"))
+    seen = materialize(seen, "touched-labels").df
+    contracted = edges
+    for end in ("src", "dst"):
+        contracted = contracted.join(seen.select(F.col("vid").alias(end), F.col("label").alias(f"{end}_label")), end)
+    contracted = contracted.select("batch_day", "edge_id", F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
+    merges = component_merges(contracted, "batch_day", "edge_id")
+    # a label may be lost and its successor too on one day, of which only the last label counts
+    ends = [F.struct("batch_day", F.col(x).alias("id")).alias(end) for x, end in (("lost_label", "src"), ("kept_label", "dst"))]
+    within = CC.connected_components(merges.select(*ends))
+    lost = within.where("vid <> label").select("vid.batch_day", F.col("vid.id").alias("label"), F.col("label.id").alias("lower"))
+    lost = materialize(lost, "lost-labels", {"n": F.count(F.lit(1))})
+    falls, following = [lost.df], lost
+    while following.metrics["n"]:
+        later = lost.df.select("batch_day", F.col("label").alias("last"), F.col("lower").alias("next"))
+        further = following.df.select("label", F.col("lower").alias("last")).join(later, "last").select("batch_day", "label", F.col("next").alias("lower"))
+        following = materialize(further, "lost-labels", {"n": F.count(F.lit(1))})
+        falls.append(following.df)
+    falls = materialize(reduce(DataFrame.union, falls), "lowered-labels").df
+    fresh = seen.where("fresh").select("batch_day", "vid", "label")
+    everyone = labels.join(seen.select("vid"), "vid", "left_anti").select("vid", "label").union(seen.select("vid", "label"))
+    moved = everyone.join(falls, "label").select("batch_day", "vid", F.col("lower").alias("label"))
+    return moved.union(fresh.join(falls, ["batch_day", "label"], "left_anti").select("batch_day", "vid", "label"))
+
+
 def incremental_components_job(
     spark: SparkSession, vertices: DataFrame, edges: DataFrame, store_path: str
 ) -> DataFrame:
@@ -269,7 +305,7 @@ def incremental_components_job(
     Each batch merges its edges into the last committed labels and commits what changed as the next
     version; all versions stay readable.  Beside it, the highest ``edge_id`` merged so far is committed, so a later run
     merges only the edges that arrived since, and a run that stopped goes on where it
-    was.  The new edges are staged by arrival day, so each batch reads only its own.
+    was.  What changes on each of the days that wait is found for all of them together.
     """
     store = LabelHistory(spark, f"{store_path}/labels")
     merged = VersionedTable(spark, f"{store_path}/merged-edges", keep=2)
@@ -277,21 +313,23 @@ def incremental_components_job(
     last = max(store.versions(), default=None)
     upto = None if last is None else merged.read(last).first()[0]
 
-    def commit(vertices: DataFrame | None, batch: DataFrame | None, upto: int | None) -> None:
+    def commit(changes: DataFrame, upto: int | None) -> None:
         version = max(store.versions(), default=-1) + 1
-        merged.commit(spark.createDataFrame([(upto,)], "edge_id long"), version)
-        store.commit(changed_labels(store.read(), vertices, batch), version)  # a version counts once its labels are committed
+        merged.commit(spark.range(0, 1, 1, 1).select(F.lit(upto).cast("long").alias("edge_id")), version)
+        store.commit(changes, version)  # a version counts once its labels are committed
 
     unseen = vertices.where("vid IS NOT NULL").join(store.read(), "vid", "left_anti")
     if last is None or not unseen.isEmpty():
-        commit(unseen, None, upto)
+        commit(unseen.select("vid", F.col("vid").alias("label")).distinct(), upto)
     fresh = edges if upto is None else edges.where(F.col("edge_id") > upto)
-    staged_path = f"{store_path}/staged-edges/{uuid.uuid4().hex}"
-    arrival_days(fresh).select("edge_id", "src", "dst", "batch_day").write.partitionBy("batch_day").parquet(staged_path)
-    staged = spark.read.schema("edge_id long, src long, dst long, batch_day date").parquet(staged_path)
-    for day, highest in staged.groupBy("batch_day").agg(F.max("edge_id")).orderBy("batch_day").collect():
-        batch = staged.where(F.col("batch_day") == F.lit(day)).select("src", "dst")
-        commit(None, batch, highest)
+    staged = materialize(arrival_days(fresh).select("edge_id", "src", "dst", "batch_day"), "staged-edges").df
+    days = staged.groupBy("batch_day").agg(F.max("edge_id")).orderBy("batch_day").collect()
+    if days:
+        changes_path = f"{store_path}/staged-changes/{uuid.uuid4().hex}"
+        changes_by_day(store.read(), staged).repartition("batch_day", F.pmod("vid", F.lit(8))).write.partitionBy("batch_day").parquet(changes_path)
+        changes = spark.read.schema("vid long, label long, batch_day date").parquet(changes_path)
+        for day, highest in days:
+            commit(changes.where(F.col("batch_day") == F.lit(day)), highest)
     return store.read()
 
 

@@ -59,8 +59,8 @@ class VersionedTable:
     def commit(self, df: DataFrame, version: int, *split_by: str) -> DataFrame:
         """Write ``df`` as ``version``, split into folders by columns if given, then mark it committed; returns the stored copy."""
         df.write.partitionBy(*split_by).mode("overwrite").parquet(self.folder(version))
-        self.spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.path}/_commits/{version:09d}"
-        )
+        marker = self.spark.range(0, 1, 1, 1).select(F.lit(str(version)).alias("value"))
+        marker.write.mode("overwrite").text(f"{self.path}/_commits/{version:09d}")
         self._forget_old(version)
-        return self.read(version)
+        # the schema is known, so reading back needs no footer inference
+        return self.read(version) if split_by else self.spark.read.schema(df.schema).parquet(self.folder(version))

@@ -1,5 +1,7 @@
 """Jobs that keep a stored state: what they write, restarts, and the order of reports."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from histograph.plans import component_jobs as J
@@ -29,6 +31,27 @@ def test_a_batch_writes_only_the_labels_that_it_changes(spark, tmp_path):
     assert J.component_churn(spark, "", store_path=store, old=0, new=1).count() == 0
 
 
+def test_each_waiting_day_gets_its_own_version(spark, tmp_path):
+    # made-up links: groups that lose their label on one day, on several days, and more than once a day
+    pick = random.Random(3)
+    rows = [(i, pick.randrange(150), pick.choice([None, *range(150)]), f"2026-03-{1 + i // 12:02d}") for i in range(120)]
+    edges = spark.createDataFrame(rows, "edge_id long, src long, dst long, day string").withColumn("created_at", F.to_timestamp("day"))
+    vertices = spark.createDataFrame([(v,) for v in range(0, 150, 2)], "vid long")
+    spark.sparkContext.setJobGroup("waiting-days", "waiting days")
+    J.incremental_components_job(spark, vertices, edges, str(tmp_path))
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("waiting-days"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    history = LabelHistory(spark, f"{tmp_path}/labels")
+    assert history.versions() == list(range(11))
+    found = {v: v for v in range(0, 150, 2)}
+    for version in range(11):
+        for _, a, b, _ in rows[12 * (version - 1) : 12 * version] if version else []:
+            ends = {found.setdefault(x, x) for x in (a, b) if x is not None}
+            found = {v: min(ends) if label in ends and len(ends) == 2 else label for v, label in found.items()}
+        assert labels(history.read(version)) == found
+    assert jobs < 200  # a few for each day, and one search for merged groups
+
+
 def test_every_label_version_stays_readable(spark, tmp_path):
     history = LabelHistory(spark, str(tmp_path / "labels"))
     for version in range(FOLD + 3):
