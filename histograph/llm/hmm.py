@@ -205,34 +205,36 @@ def _count_piece(
     active = _by_time(lengths)[1]
     base = np.concatenate([[0], np.cumsum(active)])
     seen = np.concatenate([symbols[begin[:n] + time] for time, n in enumerate(active)])
-    emitted = model.emit[seen]
-    forward, scales, entry = np.empty(emitted.shape), np.empty(len(seen)), state
+    # a row for each state, so that each operation runs along many tokens
+    emitted = np.take(np.ascontiguousarray(model.emit.T), seen, axis=1)
+    entry = state = None if state is None else np.ascontiguousarray(state.T)
+    forward, scales, onward = np.empty(emitted.shape), np.empty(len(seen)), np.ascontiguousarray(model.move.T)
     for time, n in enumerate(active):
         at = slice(base[time], base[time + 1])
-        state = (model.start if state is None else state[:n] @ model.move) * emitted[at]
-        scales[at] = scale = state.sum(axis=1)
-        state /= scale[:, None]
-        forward[at] = state
-    emitted /= scales[:, None]
+        state = (model.start[:, None] if state is None else onward @ state[:, :n]) * emitted[:, at]
+        scales[at] = scale = state.sum(axis=0)
+        state /= scale
+        forward[:, at] = state
+    emitted /= scales
     backward = np.empty(emitted.shape)
-    backward[base[lengths - 1] + np.arange(len(lengths))] = ahead
+    backward[:, base[lengths - 1] + np.arange(len(lengths))] = ahead.T
     moves = np.zeros(model.move.shape)
     for time in range(len(active) - 1, 0, -1):
         n, at = active[time], slice(base[time], base[time + 1])
-        coming = emitted[at] * backward[at]
+        coming = emitted[:, at] * backward[:, at]
         before = slice(base[time - 1], base[time - 1] + n)
-        moves += forward[before].T @ coming
-        backward[before] = coming @ model.move.T
-    coming = emitted[: len(begin)] * backward[: len(begin)]
+        moves += forward[:, before] @ coming.T
+        backward[:, before] = model.move @ coming
+    coming = emitted[:, : len(begin)] * backward[:, : len(begin)]
     backward *= forward
     if entry is None:
-        total.start[:] += backward[: len(begin)].sum(axis=0)
+        total.start[:] += backward[:, : len(begin)].sum(axis=1)
     else:
-        moves += entry.T @ coming
+        moves += entry @ coming.T
     total.move[:] += moves * model.move
-    for s in range(len(model.start)):
-        total.emit[:, s] += np.bincount(seen, backward[:, s], len(model.emit))
-    return coming @ model.move.T
+    for s, weights in enumerate(backward):
+        total.emit[:, s] += np.bincount(seen, weights, len(model.emit))
+    return (model.move @ coming).T
 
 
 def expected_counts(symbols: np.ndarray, first: np.ndarray, model: Model, piece: int = _PIECE) -> Model:
