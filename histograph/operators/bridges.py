@@ -14,14 +14,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from histograph.operators.components import clean_undirected_pairs
+from histograph.operators.components import clean_undirected_pairs, connected_components
 from histograph.operators.merges import BLOCK, component_merges
 from histograph.session import materialize, release
 
 #: Parts that the neighbours of a vertex are put in order by, so that a hub's are not sorted in one task.
 PARTS = 1 << 10
 #: What a walk around a tree adds up, and what cancels out on it.
-COUNTS, MARKS = ("n", "closing"), ("x1", "x2")
+COUNTS, MARKS = ("n",), ("x1", "x2")
 
 
 def next_neighbours(steps: DataFrame) -> DataFrame:
@@ -51,13 +51,12 @@ def forest_links(links: DataFrame, forest: DataFrame) -> DataFrame:
     """What lies below each link of a spanning forest.
 
     ``links`` has distinct links as ``src`` and ``dst``, and ``forest`` those of :func:`component_merges`.  Returns ``a`` and ``b``, the smaller
-    and the larger end, ``n`` and ``closing``: the vertices on one side of the link, and how many ends of links outside the forest
-    they have, then ``n_whole`` and ``closing_whole`` for both sides together, and the marks ``x1`` and ``x2``.
+    and the larger end, ``n`` and ``n_whole``: the vertices on one side of the link and on both together, and the marks ``x1`` and ``x2``.
     """
     spark = links.sparkSession
     marks = [F.xxhash64(F.lit(seed), "src", "dst").alias(x) for seed, x in enumerate(MARKS, 1)]
     closing = links.join(forest, ["src", "dst"], "left_anti").select(F.explode(F.array("src", "dst")).alias("v"), *marks)
-    marked = closing.groupBy("v").agg(F.count("*").alias("closing"), *(F.bit_xor(x).alias(x) for x in MARKS))
+    marked = closing.groupBy("v").agg(*(F.bit_xor(x).alias(x) for x in MARKS))
 
     # A vertex is counted where the walk leaves it for its first neighbour.
     # The walk ends when it comes back to a tree's smallest vertex from that one's last neighbour.
@@ -65,7 +64,7 @@ def forest_links(links: DataFrame, forest: DataFrame) -> DataFrame:
     back = forest.select(F.col("dst").alias("v"), F.col("src").alias("u"))
     around = materialize(next_neighbours(there.union(back)), "neighbours").df
     around = around.join(forest.select(F.col("lost_label").alias("v"), F.lit(False).alias("top")), "v", "left").join(marked, "v", "left")
-    own = [F.when(F.col("first"), F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c) for c in ("closing", *MARKS)]
+    own = [F.when(F.col("first"), F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c) for c in MARKS]
     around = around.select("v", "u", "next", F.isnull("top").alias("top"), "last", F.col("first").cast("long").alias("n"), *own)
     around = materialize(around, "walk").df
     # the step after u -> v leaves v for the neighbour after u
@@ -120,12 +119,31 @@ def fragile_links(edges: DataFrame, src: str = "src", dst: str = "dst", block: i
     return found.select("a", "b", F.least("n", F.col("n_whole") - F.col("n")).alias("split_size"))
 
 
-def links_between_cycles(edges: DataFrame, src: str = "src", dst: str = "dst", block: int = BLOCK) -> DataFrame:
+def links_between_cycles(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Links left after cutting off all vertices with one link, again and again: ``src`` and ``dst``, the smaller and the larger end.
 
-    These are the links on cycles and on the ways from one cycle to another.  A link outside the forest is on a cycle, and one of
-    the forest stays if links outside it end on both of its sides.  So a long tail takes no longer than a short one.
+    These are the links on cycles and on the ways from one cycle to another.  Vertices with one or two links form chains, and
+    a chain with a loose end is cut off whole.  So a long tail takes no longer than a short one, and each round leaves at
+    most half of a tree's loose ends.
     """
-    links, forest = links_and_forest(edges, src, dst, block)
-    inside = forest_links(links, forest).where("closing > 0 AND closing < closing_whole")
-    return links.join(forest, ["src", "dst"], "left_anti").union(inside.select("a", "b"))
+    spark = edges.sparkSession
+    stored = materialize(clean_undirected_pairs(edges, src, dst).select(F.col("lo").alias("src"), F.col("hi").alias("dst")), "links")
+    while True:
+        counts = stored.df.select(F.explode(F.array("src", "dst")).alias("vid")).groupBy("vid").agg(F.count("*").alias("n"))
+        thin = materialize(counts.where("n <= 2"), "chain-vertices", {"loose": F.count(F.when(F.col("n") == 1, 1))})
+        if not thin.metrics["loose"]:
+            release(spark, thin)
+            return stored.df
+        chained = stored.df
+        for end in ("src", "dst"):
+            chained = chained.join(thin.df.select(F.col("vid").alias(end)), end, "left_semi")
+        chains = materialize(connected_components(chained, thin.df).join(thin.df, "vid"), "chains")
+        loose = chains.df.where("n = 1").select("label").distinct()
+        loose = materialize(chains.df.join(loose, "label", "left_semi").select("vid"), "loose-chains")
+        left = stored.df
+        for end in ("src", "dst"):
+            left = left.join(loose.df.select(F.col("vid").alias(end)), end, "left_anti")
+        following = materialize(left.select("src", "dst"), "links")
+        for old in (stored, thin, chains, loose):
+            release(spark, old)
+        stored = following

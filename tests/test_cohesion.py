@@ -68,6 +68,16 @@ def test_cores_that_have_not_settled_are_refused(spark):
         cohesion.core_numbers(graph(spark, random_pairs(1)), max_iter=1)
 
 
+def test_long_tails_take_few_jobs(spark):
+    tail, ring = [(i, i + 1) for i in range(3000)], [(0, -1), (-1, -2), (-2, 0)]
+    spark.sparkContext.setJobGroup("long-tail", "long tail")
+    found = {r.vid: r.core for r in cohesion.core_numbers(graph(spark, tail + ring)).collect()}
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("long-tail"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == plain_cores(tail + ring)
+    assert jobs < 60
+
+
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
 def test_whole_tables(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
