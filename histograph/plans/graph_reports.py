@@ -465,7 +465,9 @@ SELECT vid, label FROM l{ROUNDS}
 
 def order_chain_components(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "orders")
-    return CC.connected_components(order_chain_edges(orders), order_vertices(orders))
+    # stored, so that the orders are not put in order once more for the final labels
+    links = materialize(order_chain_edges(orders), "order-links").df
+    return CC.connected_components(links, order_vertices(orders))
 
 
 ORDER_CHAIN_COMPONENTS_SQL = f"""

@@ -46,3 +46,11 @@ def test_no_python_udf_or_cartesian_product(spark, sf_small, query):
     text = plan_text(query(spark, sf_small))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text
+
+
+def test_orders_are_put_in_order_once(spark, tmp_path):
+    orders = spark.range(6).selectExpr("id AS o_orderkey", "id % 2 AS o_custkey", "timestamp '1995-01-01' AS o_orderdate")
+    orders.write.parquet(str(tmp_path / "orders.parquet"))
+    labels = R.order_chain_components(spark, str(tmp_path))
+    assert "Window" not in plan_text(labels)
+    assert sorted(map(tuple, labels.collect())) == [(i, i % 2) for i in range(6)]
