@@ -3,110 +3,58 @@
 Every link outside a spanning forest closes a cycle with it.  Such a link gets a random mark, which its two ends keep.
 A forest link is on no cycle exactly if the marks below it cancel out: then each of them has both ends there.
 What lies below a link is found by walking around every tree of the forest and adding up, from each
-step to the end of the walk, the vertices and marks passed.  Sums over twice as many steps follow from two sums,
-so the number of rounds grows with the logarithm of the forest's size, not with its depth.
+step to the end of the walk, the vertices and marks passed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from histograph.operators.components import clean_undirected_pairs, connected_components
-from histograph.operators.merges import BLOCK, component_merges
+from histograph.operators.forests import BLOCK, spanning_forest, walk_sums
 from histograph.session import materialize, release
 
-#: Parts that the neighbours of a vertex are put in order by, so that a hub's are not sorted in one task.
+#: Parts that the steps from a vertex are put in order by, so that a hub's are not sorted in one task.
 PARTS = 1 << 10
-#: What a walk around a tree adds up, and what cancels out on it.
-COUNTS, MARKS = ("n",), ("x1", "x2")
+MARKS = ("x1", "x2")
 
 
-def next_neighbours(steps: DataFrame) -> DataFrame:
-    """For each step from ``v`` to ``u`` the neighbour of ``v`` after ``u``, and whether ``u`` is the first or the last.
+def next_steps(steps: DataFrame) -> DataFrame:
+    """For each ``step`` from a vertex ``v`` the ``next`` one from there, and whether it is the ``first`` or the ``last``.
 
-    The first neighbour follows the last.
-    Neighbours are ordered within parts, and parts by their first and last neighbours.
+    The first step follows the last.  Steps are ordered within parts, and parts by their first and last steps.
     """
-    dealt = steps.withColumn("part", F.pmod(F.xxhash64("u"), F.lit(PARTS)))
-    following = F.lead("u").over(Window.partitionBy("v", "part").orderBy("u"))
-    parts = dealt.groupBy("v", "part").agg(F.min("u").alias("first"))
+    dealt = steps.withColumn("part", F.pmod(F.xxhash64("step"), F.lit(PARTS)))
+    following = F.lead("step").over(Window.partitionBy("v", "part").orderBy("step"))
+    parts = dealt.groupBy("v", "part").agg(F.min("step").alias("start_of_part"))
     whole = Window.partitionBy("v").orderBy("part")
-    start = F.first("first").over(whole)
-    later = F.lead("first").over(whole)
+    start, later = F.first("start_of_part").over(whole), F.lead("start_of_part").over(whole)
     parts = parts.select("v", "part", F.coalesce(later, start).alias("then"), later.isNull().alias("last"), start.alias("start"))
     inside = dealt.withColumn("following", following).join(parts, ["v", "part"])
-    last, first = F.isnull("following") & F.col("last"), F.col("u") == F.col("start")
-    return inside.select("v", "u", F.coalesce("following", "then").alias("next"), last.alias("last"), first.alias("first"))
-
+    last, first = F.isnull("following") & F.col("last"), F.col("step") == F.col("start")
+    return inside.select("v", "step", F.coalesce("following", "then").alias("next"), last.alias("last"), first.alias("first"))
 
-def _both(combine: Callable[[str], Column], cancel: Callable[[str], Column]) -> list[Column]:
-    """One column for each value of a walk: counts are added up, marks cancel out."""
-    return [*map(combine, COUNTS), *map(cancel, MARKS)]
 
+def walk_around(links: DataFrame) -> DataFrame:
+    """The walks around all trees of a forest, as :func:`walk_sums` takes them.
 
-def forest_links(links: DataFrame, forest: DataFrame) -> DataFrame:
-    """What lies below each link of a spanning forest.
-
-    ``links`` has distinct links as ``src`` and ``dst``, and ``forest`` those of :func:`component_merges`.  Returns ``a`` and ``b``, the smaller
-    and the larger end, ``n`` and ``n_whole``: the vertices on one side of the link and on both together, and the marks ``x1`` and ``x2``.
+    ``links`` has ``src``, ``dst``, ``link`` and, for those of the forest, ``lost``.  A link is walked along twice: step
+    ``2 * link`` leads from ``src`` to ``dst``, and the one numbered higher by 1 leads back.
     """
-    spark = links.sparkSession
     marks = [F.xxhash64(F.lit(seed), "src", "dst").alias(x) for seed, x in enumerate(MARKS, 1)]
-    closing = links.join(forest, ["src", "dst"], "left_anti").select(F.explode(F.array("src", "dst")).alias("v"), *marks)
-    marked = closing.groupBy("v").agg(*(F.bit_xor(x).alias(x) for x in MARKS))
-
-    # A vertex is counted where the walk leaves it for its first neighbour.
-    # The walk ends when it comes back to a tree's smallest vertex from that one's last neighbour.
-    there = forest.select(F.col("src").alias("v"), F.col("dst").alias("u"))
-    back = forest.select(F.col("dst").alias("v"), F.col("src").alias("u"))
-    around = materialize(next_neighbours(there.union(back)), "neighbours").df
-    around = around.join(forest.select(F.col("lost_label").alias("v"), F.lit(False).alias("top")), "v", "left").join(marked, "v", "left")
-    own = [F.when(F.col("first"), F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c) for c in MARKS]
-    around = around.select("v", "u", "next", F.isnull("top").alias("top"), "last", F.col("first").cast("long").alias("n"), *own)
-    around = materialize(around, "walk").df
-    # the step after u -> v leaves v for the neighbour after u
-    ends = F.col("top") & F.col("last")
-    after = around.select(F.col("u").alias("to_v"), F.col("v").alias("to_u"), F.col("next").alias("after_u"), ends.alias("ends"))
-    walk = around.join(after, (F.col("v") == F.col("to_v")) & (F.col("u") == F.col("to_u"))).select(
-        "v", "u", F.when(~F.col("ends"), F.col("u")).alias("next_v"), F.when(~F.col("ends"), F.col("after_u")).alias("next_u"),
-        F.when(F.col("ends"), F.col("u")).alias("tree"), *COUNTS, *MARKS,
-        *(F.lit(0).cast("long").alias(f"{x}_after") for x in COUNTS + MARKS),
-    )
-    stored = materialize(walk, "walk", {"open": F.count("next_v")})
-    while stored.metrics["open"]:
-        # *_after sums the steps behind this one up to next; a step's own values come on top for those before it
-        more = _both(
-            lambda x: (F.col(x) + F.col(f"{x}_after")).alias(f"{x}_more"), lambda x: F.col(x).bitwiseXOR(F.col(f"{x}_after")).alias(f"{x}_more")
-        )
-        ahead = stored.df.select(
-            F.col("v").alias("next_v"), F.col("u").alias("next_u"),
-            F.col("next_v").alias("far_v"), F.col("next_u").alias("far_u"), F.col("tree").alias("far_tree"), *more,
-        )
-        sums = _both(
-            lambda x: (F.col(f"{x}_after") + F.col(f"{x}_more")).alias(f"{x}_after"),
-            lambda x: F.col(f"{x}_after").bitwiseXOR(F.col(f"{x}_more")).alias(f"{x}_after"),
-        )
-        going = stored.df.where("next_v IS NOT NULL").drop("tree").join(ahead, ["next_v", "next_u"]).select(
-            "v", "u", F.col("far_v").alias("next_v"), F.col("far_u").alias("next_u"), F.col("far_tree").alias("tree"), *COUNTS, *MARKS, *sums
-        )
-        following = materialize(stored.df.where("next_v IS NULL").unionByName(going), "walk", {"open": F.count("next_v")})
-        release(spark, stored)
-        stored = following
-
-    # Between the two steps along a link lies all that is below it.
-    whole = stored.df.groupBy("tree").agg(*(F.sum(x).alias(f"{x}_whole") for x in COUNTS))
-    between = _both(lambda x: (F.max(f"{x}_after") - F.min(f"{x}_after")).alias(x), lambda x: F.bit_xor(f"{x}_after").alias(x))
-    ends = stored.df.groupBy("tree", F.least("v", "u").alias("a"), F.greatest("v", "u").alias("b")).agg(*between)
-    return ends.join(whole, "tree").drop("tree")
-
-
-def links_and_forest(edges: DataFrame, src: str, dst: str, block: int) -> tuple[DataFrame, DataFrame]:
-    """The distinct links of a graph, and those of a spanning forest."""
-    links = materialize(clean_undirected_pairs(edges, src, dst).select(F.col("lo").alias("src"), F.col("hi").alias("dst")), "links").df
-    return links, materialize(component_merges(links, "src", "dst", block=block).select("src", "dst", "lost_label"), "forest").df
+    closing = links.where("lost IS NULL").select(F.explode(F.array("src", "dst")).alias("v"), *marks, F.lit(False).alias("lost"))
+    lost = links.where("lost IS NOT NULL").select(F.col("lost").alias("v"), *(F.lit(0).cast("long").alias(x) for x in MARKS), F.lit(True))
+    vertices = closing.union(lost).groupBy("v").agg(*(F.bit_xor(x).alias(x) for x in MARKS), F.max("lost").alias("lost"))
+    forest, there = links.where("lost IS NOT NULL"), F.col("link") * 2
+    steps = forest.select(F.col("src").alias("v"), there.alias("step")).union(forest.select("dst", there + 1))
+    around = next_steps(steps).join(vertices, "v", "left")
+    # A vertex counts where the walk comes to it against its first step.  The walk ends where it comes back to
+    # the vertex that was never lost, against the last step from there.
+    arrival = F.col("step").bitwiseXOR(F.lit(1))
+    ends = F.col("last") & ~F.coalesce("lost", F.lit(False))
+    own = [F.when(F.col("first"), F.coalesce(x, F.lit(0))).otherwise(0).cast("long").alias(x) for x in MARKS]
+    return around.select(arrival.alias("step"), F.when(ends, -1 - arrival).otherwise(F.col("next")).alias("next"), F.col("first").cast("long").alias("n"), *own)
 
 
 def fragile_links(edges: DataFrame, src: str = "src", dst: str = "dst", block: int = BLOCK) -> DataFrame:
@@ -115,8 +63,16 @@ def fragile_links(edges: DataFrame, src: str = "src", dst: str = "dst", block: i
     ``split_size`` counts the vertices of the smaller part that is left without the link.  Edges are taken as undirected
     links; repeats, null ends and edges from a vertex to itself don't count.
     """
-    found = forest_links(*links_and_forest(edges, src, dst, block)).where("x1 = 0 AND x2 = 0")
-    return found.select("a", "b", F.least("n", F.col("n_whole") - F.col("n")).alias("split_size"))
+    pairs = clean_undirected_pairs(edges, src, dst).select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
+    numbered = materialize(pairs.withColumn("link", F.monotonically_increasing_id()), "links").df
+    links = materialize(numbered.join(spanning_forest(numbered, block), "link", "left"), "links").df
+    sums = walk_sums(walk_around(links), block)
+    # between the two steps along a link lies all that is below it
+    below = [F.min("tree").alias("tree"), (F.max("n") - F.min("n")).alias("n"), *(F.bit_xor(x).alias(x) for x in MARKS)]
+    found = sums.groupBy(F.shiftright("step", 1).alias("link")).agg(*below).where("x1 = 0 AND x2 = 0")
+    whole = sums.groupBy("tree").agg(F.max("n").alias("whole"))
+    found = found.join(whole, "tree").join(links.select("link", F.col("src").alias("a"), F.col("dst").alias("b")), "link")
+    return found.select("a", "b", F.least("n", F.col("whole") - F.col("n")).alias("split_size"))
 
 
 def links_between_cycles(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

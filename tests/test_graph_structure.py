@@ -5,10 +5,12 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from histograph.operators import bridges
+from histograph.operators import bridges, forests
 from histograph.operators.merges import component_merges
 from histograph.plans import graph_structure as S
+from histograph.session import materialize
 
 
 def edge_rows(data_dir):
@@ -98,6 +100,32 @@ def test_fragile_links_of_long_paths_hubs_and_cycles(spark):
     assert links_of(spark, path + star + ring) == plain_bridges(path + star + ring)
 
 
+@pytest.mark.parametrize("block", [20, 150])
+def test_fragile_links_found_over_several_rounds(spark, block):
+    rng = random.Random(block)
+    pairs = [(rng.randrange(150), rng.randrange(150)) for _ in range(140)] + [(i, i + 1) for i in range(200, 300)]
+    found = bridges.fragile_links(spark.createDataFrame(pairs, "src long, dst long"), block=block).collect()
+    assert sorted(map(tuple, found)) == plain_bridges(pairs)
+
+
+def test_sums_of_a_long_walk_take_little_more_than_its_steps(spark, monkeypatch):
+    written = []
+
+    def counted(df, name="round", metrics=None):
+        stored = materialize(df, name, metrics)
+        written.append(stored.df.count())
+        return stored
+
+    monkeypatch.setattr(forests, "materialize", counted)
+    n = 20_000
+    step = F.col("id")
+    walk = spark.range(n).select(step.alias("step"), F.when(step == n - 1, -1).otherwise(step + 1).alias("next"), F.lit(1).cast("long").alias("n"))
+    sums = forests.walk_sums(walk.withColumns({"x1": F.col("step"), "x2": F.lit(0).cast("long")}), block=1000)
+    assert sums.where(F.col("n") != n - F.col("step")).count() == 0
+    assert sums.count() == n
+    assert sum(written) < 7 * n
+
+
 def test_fragile_links_of_the_odd_table(spark, odd_dir):
     found = sorted((r.a, r.b, r.split_size) for r in S.fragile_links(spark, odd_dir).collect())
     assert found == tarjan_bridges([(r[1], r[2]) for r in edge_rows(odd_dir)])
